@@ -81,3 +81,39 @@ def certified_rollup_by_bin(certified: DataFrame) -> DataFrame:
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("sbs_business_count"), *aggs)
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The two rollups stated in plain SQL over the raw tables (views named as the
+# tables); tests compare the DataFrame rollups with them.
+
+_BLANK = "regexp_matches({c}, '^\\p{{Zs}}*$')"
+
+
+def _listagg(col: str, out: str, exclude: tuple[str, ...]) -> str:
+    cond = f"{col} IS NOT NULL AND NOT {_BLANK.format(c=col)}"
+    for v in exclude:
+        cond += f" AND {col} <> '{v}'"
+    return f"STRING_AGG(DISTINCT {col}, '; ' ORDER BY {col}) FILTER (WHERE {cond}) AS {out}"
+
+
+LANDMARK_ROLLUP_SQL = (
+    "WITH l AS (SELECT NULLIF(bin, '') AS bin, NULLIF(hist_dist, '') AS historic_district, "
+    "NULLIF(style_prim, '') AS style_primary, NULLIF(arch_build, '') AS architect_builder, "
+    "NULLIF(mat_prim, '') AS material_primary, NULLIF(use_orig, '') AS use_original, "
+    "NULLIF(lm_orig, '') AS landmark_original FROM landmark_buildings "
+    "WHERE the_geom IS NOT NULL AND the_geom <> '') "
+    "SELECT bin, COUNT(*) AS landmark_entry_count, "
+    "BOOL_OR(landmark_original NOT IN ('0', '')) AS is_individual_landmark, "
+    + ", ".join(_listagg(src, out, excl) for out, (src, excl) in LANDMARK_LISTS.items())
+    + f" FROM l WHERE bin IS NOT NULL AND NOT {_BLANK.format(c='bin')} GROUP BY bin"
+)
+
+CERTIFIED_ROLLUP_SQL = (
+    "WITH c AS (SELECT NULLIF(bin, '') AS bin, NULLIF(certification, '') AS certification, "
+    "NULLIF(vendor_formal_name, '') AS vendor_formal_name, NULLIF(ethnicity, '') AS ethnicity, "
+    "NULLIF(naics_sector, '') AS naics_sector FROM certified_vendors) "
+    "SELECT bin, COUNT(*) AS sbs_business_count, "
+    + ", ".join(_listagg(src, out, ()) for out, src in CERTIFIED_LISTS.items())
+    + f" FROM c WHERE bin IS NOT NULL AND NOT {_BLANK.format(c='bin')} GROUP BY bin"
+)

@@ -8,8 +8,9 @@ followed by the exact test of ``geometry.strictly_inside`` as a residual:
     Points against a few large, detailed shapes (the travel-time boundary).
     Each shape's edges are bucketed by horizontal band; a point meets only the
     edges of its own band, which are exactly the edges its +x ray can cross.
-    The band table is broadcast when its checked size allows, so the point side
-    is never shuffled; otherwise it is a shuffled equi-join on the band.
+    The band table is stored once and broadcast when its checked size allows,
+    so the point side is never shuffled; otherwise it is a shuffled equi-join
+    on the band.
 
 ``containment_pairs``
     Many points against many small shapes (building footprints), both large.
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuegrid.functions import geometry as G
+from venuegrid.session import materialize
 
 # Band height of the boundary edge buckets, in degrees (a power of two, so that
 # band numbers are exact).
@@ -60,6 +62,17 @@ def feature_bands(features: DataFrame, band: float = DEFAULT_BAND, id_cols: Sequ
     return per_poly.groupBy(*id_cols, "band").agg(F.collect_list("edges").alias("polys"))
 
 
+def _checked_bands(features: DataFrame, band: float, feature_cols: Sequence[str]) -> tuple[DataFrame, int]:
+    """The band table, written once to the shared folder, and its edge entries.
+
+    Materialising the (small) table once lets its size be checked without
+    building it twice, and keeps its lineage out of every later plan.
+    """
+    bands = materialize(feature_bands(features, band, feature_cols), purpose="bands")
+    entries = bands.agg(F.sum(F.size(F.flatten("polys")))).first()[0] or 0
+    return bands, entries
+
+
 def clip_to_features(
     points: DataFrame,
     features: DataFrame,
@@ -73,8 +86,7 @@ def clip_to_features(
     Returns the point rows with ``feature_cols`` appended, one row per
     containing feature; a NULL point matches nothing.
     """
-    bands = feature_bands(features, band, feature_cols)
-    entries = bands.agg(F.sum(F.size(F.flatten("polys")))).first()[0] or 0
+    bands, entries = _checked_bands(features, band, feature_cols)
     if entries <= broadcast_edge_limit:
         bands = F.broadcast(bands)
     px, py = F.col(f"{point}.x"), F.col(f"{point}.y")
@@ -84,12 +96,49 @@ def clip_to_features(
     return hit.select(*[keyed[c] for c in points.columns], *_cols(feature_cols))
 
 
+def _band_table(features: DataFrame, band: float, feature_cols: Sequence[str],
+                broadcast_edge_limit: int) -> DataFrame:
+    """One row per band with every feature's edges there; broadcast when small."""
+    per_feature, entries = _checked_bands(features, band, feature_cols)
+    table = per_feature.groupBy("band").agg(
+        F.collect_list(F.struct(*_cols(feature_cols), F.col("polys"))).alias("__features")
+    )
+    return F.broadcast(table) if entries <= broadcast_edge_limit else table
+
+
+def flag_within_features(
+    points: DataFrame,
+    features: DataFrame,
+    flag: str = "within",
+    point: str = "geometry",
+    feature_cols: Sequence[str] = ("feature_id",),
+    band: float = DEFAULT_BAND,
+    broadcast_edge_limit: int = BROADCAST_EDGE_LIMIT,
+) -> DataFrame:
+    """Append ``flag``: true when at least one feature strictly contains the point.
+
+    Every point row is kept exactly once (a left join on the band, one band
+    row per band), so the flag serves both semi- and anti-join questions.
+    """
+    table = _band_table(features, band, feature_cols, broadcast_edge_limit)
+    px, py = F.col(f"{point}.x"), F.col(f"{point}.y")
+    keyed = points.withColumn("__band", F.floor(py / F.lit(band)))
+    joined = keyed.join(table, keyed["__band"] == table["band"], "left")
+    inside = F.coalesce(
+        F.exists(F.col("__features"), lambda f: G.strictly_inside(px, py, f["polys"])), F.lit(False)
+    )
+    return joined.select(*[keyed[c] for c in points.columns], inside.alias(flag))
+
+
 def _area_cells(areas: DataFrame, geometry: str, keep: Sequence[str], cell: float, max_cells: int) -> DataFrame:
     shapes = areas.select(
         *_cols(keep),
         G.polygon_edges(geometry).alias("__edges"),
         G.bounding_box(geometry).alias("__bbox"),
-    ).where(F.col("__bbox").isNotNull())
+    )
+    # No filter on __bbox here: Catalyst would push it below the projection and
+    # parse every shape twice. A NULL box gives a NULL cell list, and exploding
+    # it yields no rows, which drops NULL and empty shapes just the same.
     width = F.col("__bbox.xmax") - F.col("__bbox.xmin")
     height = F.col("__bbox.ymax") - F.col("__bbox.ymin")
     span = F.greatest(width, height) / F.lit(cell * (max_cells - 1))

@@ -1,10 +1,15 @@
-"""One build over a set of raw tables: every table of the pipeline as a lazy plan.
+"""One build over a set of raw tables: every table of the pipeline.
 
 ``Build`` wires the loaders, the business unification, the containment join,
 the enrichment and the venue documents together. Each table is a property
-computed once per ``Build``, so a query that needs several of them shares one
-plan for the common parts (for instance the containment pairs feed both the
-occupied-bin filter and the venue lists).
+computed once per ``Build``.
+
+The tables that several later steps read (parsed footprints, derived
+businesses, containment pairs, enriched buildings, per-bin venue summaries)
+are written once to the session's shared checkpoint folder when first used.
+That computes each once, cuts the lineage so a lost executor recomputes only
+the current step, and keeps the optimizer from copying the heavy shape
+expressions into every pushed-down filter of the later plans.
 """
 
 from __future__ import annotations
@@ -18,15 +23,23 @@ from venuegrid.plans import businesses as B
 from venuegrid.plans import buildings as BLD
 from venuegrid.plans import loads as L
 from venuegrid.plans.osm import load_osm_businesses
+from venuegrid.session import materialize
 from venuegrid.sources.raw import RawTables, spread
 
 
 class Build:
-    """Lazy tables of one pipeline run over ``raw``."""
+    """Tables of one pipeline run over ``raw``; shared steps are checkpointed."""
 
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables, materialize: bool = True):
         self.raw = raw
         self.spark = raw.spark
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a table that several steps read under the shared root; read it back."""
+        if not self.materialize:
+            return df
+        return materialize(df, self.spark, f"build/{name}")
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str) -> "Build":
@@ -35,7 +48,7 @@ class Build:
     # raw layer ------------------------------------------------------------
     @cached_property
     def building_footprints(self) -> DataFrame:
-        return L.load_building_footprints(spread(self.raw.table("footprints")))
+        return self._shared(L.load_building_footprints(spread(self.raw.table("footprints"))), "footprints")
 
     @cached_property
     def landmarks(self) -> DataFrame:
@@ -83,25 +96,27 @@ class Build:
 
     @cached_property
     def derived_businesses(self) -> DataFrame:
-        return B.derived_businesses(
+        return self._shared(B.derived_businesses(
             self.osm_businesses, self.issued_licenses, self.retail_food_stores,
             self.sbs_certified_businesses, self.boundary,
-        )
+        ), "derived_businesses")
 
     @cached_property
     def building_business_pairs(self) -> DataFrame:
-        return BLD.building_business_pairs(self.building_footprints, self.derived_businesses)
+        return self._shared(
+            BLD.building_business_pairs(self.building_footprints, self.derived_businesses), "pairs"
+        )
 
     @cached_property
     def derived_buildings(self) -> DataFrame:
-        return BLD.derived_buildings(
+        return self._shared(BLD.derived_buildings(
             self.building_footprints, self.landmarks, self.sbs_certified_businesses,
             self.building_business_pairs,
-        )
+        ), "derived_buildings")
 
     @cached_property
     def venue_summary(self) -> DataFrame:
-        return V.venue_summary(self.building_business_pairs)
+        return self._shared(V.venue_summary(self.building_business_pairs), "venue_summary")
 
     @cached_property
     def venue_documents(self) -> DataFrame:

@@ -15,6 +15,7 @@ from venuegrid.functions.text import street_address
 from venuegrid.functions.tiers import FIT_TIERS, fit_category, tier_words
 from venuegrid.operators.spatial import clip_to_features
 from venuegrid.plans.osm import osm_category, osm_subcategory
+from venuegrid.sources.raw import spread
 
 BUSINESS_COLUMNS = (
     "geometry", "source", "source_id", "name", "dba_name", "category", "subcategory",
@@ -22,11 +23,12 @@ BUSINESS_COLUMNS = (
     "website", "latitude", "longitude", "bin", "bbl", "fit_category",
 )
 
-_TEXT_NULL = F.lit(None).cast("string")
-
-
 def _conformed(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-    cols = [values.get(c, _TEXT_NULL).alias(c) for c in BUSINESS_COLUMNS if c != "fit_category"]
+    cols = [
+        values.get(c, F.lit(None).cast("string")).alias(c)
+        for c in BUSINESS_COLUMNS
+        if c != "fit_category"
+    ]
     return df.select(*cols)
 
 
@@ -136,7 +138,7 @@ def derived_businesses(
 ) -> DataFrame:
     """Tiered businesses strictly inside the boundary, once per containing feature."""
     tiered = keep_tiered(unified_business_sources(osm, licenses, food, certified, tiers), tiers)
-    clipped = clip_to_features(tiered, boundary)
+    clipped = clip_to_features(spread(tiered), boundary)
     return clipped.select(*BUSINESS_COLUMNS)
 
 

@@ -224,3 +224,46 @@ def building_centroids(footprints: DataFrame) -> DataFrame:
 def landmark_centroids(landmarks: DataFrame) -> DataFrame:
     """Loaded landmarks plus their centroid."""
     return with_centroid(landmarks)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of what some loads return, over the raw tables
+# registered as views under their names; tests compare the loads with them.
+
+LOAD_ACTIVE_CORPORATIONS_SQL = "SELECT " + ", ".join(
+    f"NULLIF({src}, '') AS {out}"
+    for src, out in [
+        ("dos_id", "dos_id"), ("current_entity_name", "entity_name"),
+        ("initial_dos_filing_date", "initial_filing_date"),
+    ]
+    + [(c, c) for c in CORPORATION_COLUMNS[3:]]
+) + " FROM corporations"
+
+LOAD_ISSUED_LICENSES_SQL = """
+WITH t AS (
+  SELECT *,
+    CASE WHEN latitude IS NULL OR regexp_matches(latitude, '^\\p{Zs}*$') THEN NULL
+         ELSE CAST(latitude AS DOUBLE) END AS lat_d,
+    CASE WHEN longitude IS NULL OR regexp_matches(longitude, '^\\p{Zs}*$') THEN NULL
+         ELSE CAST(longitude AS DOUBLE) END AS lon_d
+  FROM license_records
+)
+SELECT
+  CASE WHEN lat_d IS NOT NULL AND lon_d IS NOT NULL THEN struct_pack(x := lon_d, y := lat_d) END AS geometry,
+""" + ",\n".join(f"  NULLIF({c}, '') AS {c}" for c in LICENSE_COLUMNS[1:-2]) + """,
+  lat_d AS latitude, lon_d AS longitude
+FROM t
+"""
+
+LOAD_RETAIL_FOOD_STORES_SQL = """
+SELECT
+  CASE WHEN georeference IS NULL OR regexp_matches(georeference, '^\\p{Zs}*$') THEN NULL
+       ELSE struct_pack(
+         x := CAST(regexp_extract(georeference, 'POINT \\(([^ ]+) ([^ )]+)\\)', 1) AS DOUBLE),
+         y := CAST(regexp_extract(georeference, 'POINT \\(([^ ]+) ([^ )]+)\\)', 2) AS DOUBLE))
+  END AS geometry,
+""" + ",\n".join(f"  NULLIF({c}, '') AS {c}" for c in FOOD_STORE_COLUMNS[1:-1]) + """,
+  CASE WHEN square_footage IS NULL OR regexp_matches(square_footage, '^\\p{Zs}*$') THEN NULL
+       ELSE CAST(replace(square_footage, ',', '') AS INTEGER) END AS square_footage
+FROM food_stores
+"""

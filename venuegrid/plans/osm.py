@@ -77,9 +77,14 @@ def residual_tags(tags: Column | str = "tags", promoted: tuple[str, ...] = PROMO
 
 
 def load_osm_businesses(
-    elements: DataFrame, box: tuple[float, float, float, float] | None = STATE_BOX
+    elements: DataFrame,
+    box: tuple[float, float, float, float] | None = STATE_BOX,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Located business elements, one row per kept element (repeats stay)."""
+    """Located business elements, one row per kept element (repeats stay).
+
+    ``carry`` names extra input columns to keep after the standard 22.
+    """
     located = element_location(elements).where(is_located())
     kept = located.where(in_box(box) & has_business_key())
     promoted = {tag_column(k): F.try_element_at(F.col("tags"), F.lit(k)) for k in PROMOTED_TAGS}
@@ -91,8 +96,9 @@ def load_osm_businesses(
         residual_tags().alias("other_tags"),
         "latitude",
         "longitude",
+        *carry,
     )
-    return out.select(*OSM_BUSINESS_COLUMNS)
+    return out.select(*OSM_BUSINESS_COLUMNS, *carry)
 
 
 def osm_category(keys: tuple[str, ...] = BUSINESS_KEYS) -> Column:

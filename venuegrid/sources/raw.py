@@ -46,10 +46,13 @@ class RawTables:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
 
-    Parsing shapes is CPU-heavy. A large input already arrives in many splits
-    and is left alone; a small file read as one or two splits would otherwise
-    parse on one core while the rest of the cluster idles.
+    Parsing shapes and testing containment are CPU-heavy. A large input
+    already arrives in many splits and is left alone; a small file read as one
+    or two splits would otherwise run on one core while the rest idle.
+    Streaming inputs are left as they are.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
