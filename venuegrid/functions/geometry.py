@@ -37,10 +37,12 @@ EDGE_TYPE = StructType(
     ]
 )
 
-# Exact-sign fallback of the orientation test: coordinates as DECIMAL(15, 12).
-# Products of differences then need 33 digits, inside Spark's 38-digit limit,
-# so the fallback is exact for coordinates written with up to 12 decimals.
-_EXACT_DECIMAL = "decimal(15,12)"
+# Exact-sign fallback of the orientation test: coordinates as DECIMAL(19, 16),
+# their differences as DECIMAL(18, 16) (below 100 degrees), whose products need
+# 37 digits and their difference 38, inside Spark's limit. The fallback is thus
+# exact for coordinates written with up to 16 decimals.
+_EXACT_COORD = "decimal(19,16)"
+_EXACT_DIFF = "decimal(18,16)"
 # Relative error bound of the double-precision orientation determinant; results
 # closer to zero than this are decided by the exact decimal fallback instead.
 _ORIENT_ERROR = 1e-15
@@ -390,12 +392,11 @@ def orientation(e: Column, px: Column, py: Column) -> Column:
     det = l - r
     bound = (F.abs(l) + F.abs(r)) * F.lit(_ORIENT_ERROR)
 
-    def d(c: Column) -> Column:
-        return c.try_cast(_EXACT_DECIMAL)
+    def diff(a: Column, b: Column) -> Column:
+        return (a.try_cast(_EXACT_COORD) - b.try_cast(_EXACT_COORD)).try_cast(_EXACT_DIFF)
 
     exact = F.signum(
-        (d(e["x2"]) - d(e["x1"])) * (d(py) - d(e["y1"]))
-        - (d(px) - d(e["x1"])) * (d(e["y2"]) - d(e["y1"]))
+        diff(e["x2"], e["x1"]) * diff(py, e["y1"]) - diff(px, e["x1"]) * diff(e["y2"], e["y1"])
     )
     return F.when(F.abs(det) > bound, F.signum(det)).otherwise(
         F.coalesce(exact, F.signum(det))
