@@ -344,3 +344,15 @@ def osm_multi_key_elements(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rebuild_all_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write all eleven tables under a new folder of the shared root; row counts."""
     return _rebuild(spark, RawTables(spark, raw_dir), new_run_folder(spark, "tables"))
+
+
+def venue_export_single_array(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the venue documents in the original single-array formatting.
+
+    Returns the written lines (one framed document each) read back in order.
+    """
+    from venuegrid.plans.export import render_documents, write_single_array
+
+    path = new_run_folder(spark, "venue_export")
+    write_single_array(render_documents(_b(spark, raw_dir).venue_documents), path)
+    return spark.read.text(path)
