@@ -1,9 +1,11 @@
 """Entry points: each job opens the raw tables under a folder and returns a DataFrame.
 
 Every function takes ``(spark, raw_dir)``: ``raw_dir`` holds the raw tables as
-``<name>.parquet`` (see ``sources.raw``). Results are lazy; nothing runs until
-the caller acts on them, except the small size check of the boundary that
-decides whether its edge table is broadcast.
+``<name>.parquet`` (see ``sources.raw``). The steps several tables share
+(parsed footprints, derived businesses, containment pairs, enriched buildings,
+venue summaries) and the boundary's edge table are stored under the shared
+checkpoint folder when a job first needs them; everything after that is lazy
+until the caller acts on the result.
 """
 
 from __future__ import annotations
