@@ -259,15 +259,9 @@ def footprint_centroid_text(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_distinct_bins_by_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    b = _b(spark, raw_dir)
-    return RP.approx_distinct_bins(
-        {
-            "footprints": b.building_footprints,
-            "landmark_buildings": b.landmarks,
-            "certified_vendors": b.sbs_certified_businesses,
-            "license_records": b.issued_licenses,
-        }
-    )
+    raw = RawTables(spark, raw_dir)
+    names = ("footprints", "landmark_buildings", "certified_vendors", "license_records")
+    return RP.approx_distinct_bins({n: raw.table(n).select("bin") for n in names})
 
 
 def approx_height_quantiles_by_borough(spark: SparkSession, raw_dir: str) -> DataFrame:
