@@ -1,13 +1,13 @@
-"""Venue documents in the original export's JSON formatting.
+"""Venue documents in the single-array JSON export format.
 
-The original export wrote one JSON array with Python's default formatting:
+The export format is one JSON array in Python's default JSON formatting:
 ``", "`` and ``": "`` separators, non-ASCII escaped as ``\\uXXXX``, explicit
 ``null`` and Python float rendering. ``render_documents`` formats each document
 that way on the executors (Arrow batches, one ``json.dumps`` per row), and
 ``write_single_array`` writes them sorted, one framed document per line: the
 first starts with ``[``, the others with ``, `` and the last ends with ``]``.
 Read in part order with the line breaks removed, the lines are exactly the
-bytes of the original single-array file; no task ever holds the whole array.
+bytes of the single-array file; no task ever holds the whole array.
 """
 
 from __future__ import annotations

@@ -343,7 +343,7 @@ def rebuild_all_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def venue_export_single_array(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the venue documents in the original single-array formatting.
+    """Write the venue documents in the single-array export format.
 
     Returns the written lines (one framed document each) read back in order.
     """
