@@ -26,6 +26,8 @@ from venuegrid.session import materialize
 
 SKETCH = 32
 """Hash values kept of each text."""
+LEADERS = 4
+"""Leaders that each list has in the later turns."""
 WIDTH = 5
 PERCENT = 80
 MARGIN = 30
@@ -62,10 +64,13 @@ def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
 
     In the first turn all lists order their members alike, so that near texts
     meet the same leader in several lists, and pairs that meet once only are
-    unrelated. Later every list has an order of its own, and a member meets many leaders.
+    unrelated. Later every list has ``LEADERS`` orders of its own, and a member
+    meets many leaders.
     """
-    order = F.xxhash64("node", *([F.lit(turn), "value"] if turn else []))
-    leaders = members.groupBy("value").agg(F.min(F.struct(order.alias("order"), "node", "n_shingles")).alias("leader"))
+    leader = lambda *seed: F.min(F.struct(F.xxhash64("node", *seed).alias("order"), "node", "n_shingles"))
+    orders = [[F.lit(turn), F.lit(i), "value"] for i in range(LEADERS)] if turn else [[]]
+    leaders = members.groupBy("value").agg(F.array(*[leader(*o) for o in orders]).alias("leaders"))
+    leaders = leaders.select("value", F.explode(F.array_distinct(F.transform("leaders", lambda x: x.dropFields("order")))).alias("leader"))
     return (
         members.join(leaders, "value")
         .where(F.col("node") != F.col("leader.node"))
@@ -89,21 +94,24 @@ def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * shared >= (percent - MARGIN) * F.size(union)).select("node", "leader")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are alike; only the texts of these pairs are read again."""
-    needed = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    needed = materialize(needed.join(classes, "node").select("node", "set_key", F.col("first_id").alias("id")), purpose="ids")
+def _full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The whole shingle set of each node; only the texts of these nodes are read again."""
+    needed = materialize(nodes.join(classes, "node").select("node", "set_key", F.col("first_id").alias("id")), purpose="ids")
     wanted = _checked_broadcast(needed.select("id").distinct())
 
     def run(texts: pa.Array):
         sets = _sets(texts, width)
-        return [_set_keys(sets), lists([s.copy() for s in sets], pa.int64())]
+        return [_set_keys(sets), lists(sets, pa.int64())]
 
     texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["id"]), "left_semi")
     full = with_arrow_columns(texts, "text", "set_key binary, held array<long>", run, drop=("text",))
     full = full.join(_checked_broadcast(needed.select("node", "set_key", F.col("id").alias("first_id"))), "set_key")
     full = full.where(F.col("id").eqNullSafe(F.col("first_id"))).select("node", "held").dropDuplicates(["node"])
-    full = materialize(full, purpose="sets")
+    return materialize(full, purpose="sets")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets are alike."""
     leader = full.select(F.col("node").alias("leader"), F.col("held").alias("other"))
     shared = F.size(F.array_intersect("held", "other"))
     joined = pairs.join(full, "node").join(leader, "leader")
@@ -132,27 +140,30 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
     members = classes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     shared = members.groupBy("value").count().where("count > 1").select("value")
     members = materialize(members.join(shared, "value"), purpose="lists")
-    groups = None
+    groups = tested = full = None
     turn = 0
     while True:
         pairs = _leader_pairs(members, turn).where(
             100 * F.least("n_shingles", "n_leader") >= percent * F.greatest("n_shingles", "n_leader")
         )
-        if groups is not None:
+        if turn:
             other = groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_component"))
             pairs = pairs.join(groups, "node", "left").join(other, "leader", "left")
             pairs = pairs.where(F.coalesce("component", "node") != F.coalesce("leader_component", "leader"))
+            pairs = pairs.select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
+            pairs = pairs.join(tested, ["node", "leader"], "left_anti")
         pairs = materialize(_estimated(pairs.select("node", "leader"), classes, percent), purpose="pairs")
-        if pairs.isEmpty():
-            break
-        new = materialize(_confirmed(pairs, classes, docs, width, percent), purpose="links")
+        if turn == 0:
+            near = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+            full = _full_sets(near, classes, docs, width)
+            members = materialize(members.join(full.select("node"), "node"), purpose="lists")
+        new = materialize(_confirmed(pairs, full, percent), purpose="links")
         if new.isEmpty():
             break
+        both = pairs.select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader"))
+        tested = both if tested is None else tested.union(both)
         links = new if groups is None else groups.select("node", F.col("component").alias("leader")).union(new)
         groups = components(links, "node", "leader")
-        if turn == 0:
-            near = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-            members = materialize(members.join(near, "node"), purpose="lists")
         turn += 1
     if groups is None:
         groups = classes.select("node", F.col("node").alias("component")).limit(0)
