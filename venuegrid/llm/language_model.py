@@ -122,7 +122,7 @@ class ByteModel:
         first = np.concatenate([[0], np.cumsum([len(c) for c in contexts])])
         self.costs = np.zeros((first[-1], width), dtype=np.float16)
         self.steps = np.zeros((first[-2], width), dtype=np.int32)
-        above = np.full((1, width), 1 / width)
+        above = np.full((1, width), 1 / width, dtype=np.float32)
 
         def find(k: int, code: np.ndarray) -> np.ndarray:
             if not len(contexts[k]):
@@ -143,12 +143,12 @@ class ByteModel:
             escape = np.where(total > 0, np.bincount(state, minlength=len(own)) / np.maximum(2 * total, 1), 1.0)
             chance *= (escape / np.maximum(1 - excluded, 1e-9))[:, None]
             chance[state, s] = (count - 0.5) / total[state]
-            self.costs[rows] = np.log10(np.maximum(chance, 1e-30))
+            self.costs[rows] = np.log10(np.maximum(chance, 1e-30, out=chance))
             if k < order:
-                letter = np.append(ranked[: width - 1], 0)
-                longer = find(k + 1, (own[:, None] << 8) | letter[None, :])
-                shorter = self.steps[first[k - 1] + parent] if k else 0
-                self.steps[rows] = np.where(longer < 0, shorter, longer + first[k + 1])
+                for column, letter in enumerate([*ranked[: width - 1], 0]):
+                    longer = find(k + 1, (own << 8) | letter)
+                    shorter = self.steps[first[k - 1] + parent, column] if k else 0
+                    self.steps[rows, column] = np.where(longer < 0, shorter, longer + first[k + 1])
             above = chance
         self.steps, self.costs = self.steps.reshape(-1), self.costs.reshape(-1)
 
@@ -174,8 +174,10 @@ def fit(df: DataFrame, text: str = "text", order: int = ORDER, max_contexts: int
     least = least_kept(totals, "total", max_contexts)
     kept = totals.where((F.col("total") >= least) | (F.col("size") == 0)).drop("total")
     rows = grams.withColumn("context", context).join(kept, ["size", "context"], "left_semi").select("size", "gram", "n")
-    found = rows.toArrow()
-    return ByteModel(*[found.column(c).to_numpy() for c in ("size", "gram", "n")], order)
+    found = rows.select(F.col("size").cast("byte"), "gram", "n").toArrow()
+    columns = [found.column(c).to_numpy() for c in found.column_names]
+    del found
+    return ByteModel(*columns, order)
 
 
 def word_counts(df: DataFrame, text: str) -> DataFrame:

@@ -8,24 +8,31 @@ nested row per capture.
 
 from __future__ import annotations
 
+import re
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from venuegrid.llm.frames import table
-from venuegrid.session import new_run_folder
+from venuegrid.session import materialize, new_run_folder
 
 CAPTURES_PER_FILE = 2000
 """Bounds the size of an archive file, which one task reads as a whole."""
 BATCH_BYTES = 4 << 20
 BREAK = "\r\n"
+LENGTH = re.compile(r"^content-length:\s*(\d+)", re.I | re.M)
 RECORDS = (
     "record_id string, type string, concurrent_to string, refers_to string, target_uri string, "
-    "digest string, head string, payload binary"
+    "head string, payload_bytes long, payload_digest string, payload binary"
 )
+"""``payload_bytes`` and ``payload_digest`` (base-32 SHA-1) are those of the full payload, for revisits as declared."""
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -119,57 +126,58 @@ def parse(content: bytes) -> Iterator[tuple]:
             cut = whole.find(b"\r\n\r\n", start, start + size)
             cut = start + size if cut < 0 else cut + 4
             head, block = whole[start:cut], data[cut : start + size]
-        digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
+        head = head.decode("utf-8", "replace")
+        length, digest = len(block), b32encode(sha1(block).digest()).decode()
+        if fields.get("warc-type") == "revisit":
+            declared = LENGTH.search(head)
+            length = int(declared[1]) if declared else None
+            digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
         names = ("warc-record-id", "warc-type", "warc-concurrent-to", "warc-refers-to", "warc-target-uri")
-        yield (*[fields.get(n) for n in names], digest, head.decode("utf-8", "replace"), bytes(block))
+        yield (*[fields.get(n) for n in names], head, length, digest, block)
         at = whole.find(b"WARC/", start + size)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of all WARC files under ``path``, plain or gzipped; HTTP headers are split off as ``head``."""
-    names = [f.split()[0] for f in RECORDS.split(", ")]
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """One row per record of all WARC files under ``path``, plain or gzipped.
+
+    HTTP headers are split off as ``head``. Without ``payloads`` only the text
+    of metadata records is returned, for jobs that need no page contents.
+    """
+    kind = to_arrow_schema(StructType.fromDDL(RECORDS))
+
+    def batch(records: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*records, strict=True), kind, strict=True)], schema=kind)
 
     def run(batches):
-        for batch in batches:
-            for content in batch.column("content"):
+        for files in batches:
+            for content in files.column("content"):
                 held, size = [], 0
                 for record in parse(content.as_py()):
-                    held.append(record)
-                    size += len(record[-1]) + 500
+                    kept = record[-1].tobytes() if payloads or record[1] == "metadata" else None
+                    held.append((*record[:-1], kept))
+                    size += len(kept or b"") + 500
                     if size > BATCH_BYTES:
-                        yield _batch(held, names)
+                        yield batch(held)
                         held, size = [], 0
                 if held:
-                    yield _batch(held, names)
+                    yield batch(held)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*[!_SUCCESS]").load(path)
     return files.select("content").mapInArrow(run, RECORDS)
 
 
-def _batch(records: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = [pa.array(c, pa.string()) for c in list(zip(*records, strict=True))[:-1]]
-    return pa.RecordBatch.from_arrays([*columns, pa.array([r[-1] for r in records], pa.binary())], names=names)
-
-
 def assemble(records: DataFrame) -> DataFrame:
-    """One nested row per capture: its own fields, ``payload``, and the structs ``request`` and ``metadata``.
+    """One nested row per capture: its own fields and the structs ``request`` and ``metadata``.
 
     Records of a transaction name each other through ``concurrent_to``, directly
     or through one record between them. A capture without request or metadata
-    has null there. ``payload_bytes`` and ``payload_digest`` are those of the
-    full payload, for revisits as declared.
+    has null there. The records are read several times; store them first if that is costly.
     """
     named = records.where("concurrent_to is not null").select(F.col("record_id").alias("_id"), F.col("concurrent_to").alias("_next"))
     records = records.withColumn("_named", F.coalesce("concurrent_to", "record_id"))
     records = records.join(named.dropDuplicates(["_id"]), F.col("_named") == F.col("_id"), "left")
-    records = records.withColumn("transaction", F.coalesce("_next", "_named"))
-    declared = F.regexp_extract("head", r"(?i)\r\ncontent-length:\s*(\d+)", 1)
-    is_revisit = F.col("type") == "revisit"
-    captures = records.where(F.col("type").isin("response", "revisit")).select(
-        "transaction", "record_id", "type", "refers_to", "target_uri", "head", "payload",
-        F.when(is_revisit, declared.try_cast("long")).otherwise(F.octet_length("payload").cast("long")).alias("payload_bytes"),
-        F.when(is_revisit, F.col("digest")).otherwise(sha1_base32(F.col("payload"))).alias("payload_digest"),
-    )
+    records = records.withColumn("transaction", F.coalesce("_next", "_named")).drop("_id", "_next", "_named", "concurrent_to")
+    captures = records.where(F.col("type").isin("response", "revisit"))
     for kind in ("request", "metadata"):
         other = records.where(F.col("type") == kind).select(
             "transaction", F.struct("record_id", "head", F.col("payload").cast("string").alias("content")).alias(kind)
@@ -184,7 +192,8 @@ def archive_pages(spark: SparkSession, raw_dir: str) -> DataFrame:
     pages = table(spark, raw_dir, "pages")
     write_archives(pages, path)
     key = F.regexp_extract("metadata.content", r"key: ([^\r]*)", 1).try_cast(pages.schema["page_id"].dataType)
-    captures = assemble(read_archives(spark, path)).withColumn("page_id", key)
+    records = materialize(read_archives(spark, path, payloads=False), purpose="records")
+    captures = assemble(records).withColumn("page_id", key)
     originals = captures.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
     return captures.join(originals.dropDuplicates(["refers_to"]), "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("original").alias("refers_to")
