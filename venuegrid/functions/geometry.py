@@ -63,6 +63,17 @@ def _normalised_wkt(c: Column) -> Column:
     return F.regexp_replace(s, r" ?([(),]) ?", "$1")
 
 
+# A number that JSON does not take as written: '+1', '.5', '-.5' or '1.'.
+_LOOSE_NUMBER = r"[ (,]\+|[ (,]-?\.[0-9]|[0-9]\.[ ),eE]"
+
+
+def _json_numbers(body: Column) -> Column:
+    """Write loose numbers of a WKT body in full."""
+    body = F.regexp_replace(body, r"(?<=[ (,])\+", "")
+    body = F.regexp_replace(body, r"(?<=[ (,]|[ (,]-)\.(?=[0-9])", "0.")
+    return F.regexp_replace(body, r"(?<=[0-9])\.(?=[ ),eE])", "")
+
+
 def _area_json(c: Column) -> tuple[Column, Column, Column]:
     """(kind, is_empty, nested coordinate arrays) of area WKT text.
 
@@ -76,13 +87,15 @@ def _area_json(c: Column) -> tuple[Column, Column, Column]:
     is_empty = F.upper(rest) == F.lit("EMPTY")
     # a POLYGON body "((..),(..))" is wrapped into a one-polygon MULTIPOLYGON body
     body = F.when(kind == "POLYGON", F.concat(F.lit("("), rest, F.lit(")"))).otherwise(rest)
+    body = F.when(body.rlike(_LOOSE_NUMBER), _json_numbers(body)).otherwise(body)
     as_json = F.translate(F.regexp_replace(body, r"([^,() ]+) ([^,() ]+)", "[$1,$2]"), "()", "[]")
     nested = F.from_json(as_json, "array<array<array<array<double>>>>")
     return kind, is_empty, nested
 
 
 def _area_text_ok(kind: Column, is_empty: Column, nested: Column) -> Column:
-    body_ok = nested.isNotNull() & F.forall(
+    filled = F.forall(nested, lambda p: (F.size(p) > 0) & F.forall(p, lambda r: F.size(r) > 0))
+    body_ok = nested.isNotNull() & (F.size(nested) > 0) & filled & F.forall(
         F.flatten(F.flatten(nested)),
         lambda v: (F.size(v) == 2) & F.get(v, 0).isNotNull() & F.get(v, 1).isNotNull(),
     )
@@ -354,15 +367,20 @@ def with_centroid_column(df: DataFrame, geometry: str = "geometry", out: str = "
 
 
 def shoelace_area(area: Column | str) -> Column:
-    """Planar area on raw coordinates: shells minus holes, winding ignored."""
+    """Planar area on raw coordinates: shells minus holes, winding ignored.
+
+    Coordinates are taken relative to each ring's first vertex, so that small
+    shapes far from the origin keep their digits.
+    """
     area = col_(area)
 
     def ring_area(r: Column) -> Column:
+        x, y = F.get(r, 0)["x"], F.get(r, 0)["y"]
         return F.abs(
             F.aggregate(
                 ring_segments(r),
                 F.lit(0.0),
-                lambda acc, e: acc + (e["x1"] * e["y2"] - e["x2"] * e["y1"]),
+                lambda acc, e: acc + ((e["x1"] - x) * (e["y2"] - y) - (e["x2"] - x) * (e["y1"] - y)),
             )
         ) / 2
 

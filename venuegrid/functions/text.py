@@ -12,12 +12,15 @@ from pyspark.sql.types import StringType
 
 # Java regex of "empty after trimming spaces": only Unicode space separators
 # (category Zs) are trimmed, so tabs and line breaks keep a value non-blank.
-_BLANK_PATTERN = r"^\p{Zs}*$"
+_BLANK_PATTERN = r"^\p{Zs}*\z"
 
 # Characters stripped by clean_text: Unicode white space plus the four
 # information separators U+001C..U+001F, which Python also treats as space.
 _EDGE_SPACE_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
+# Type letters that number parsing would accept after the digits ("1.5d").
+_NUMBER_SUFFIX = r"[0-9.]\s*[dDfF]\s*\z"
+
 # Borough names keyed by the first character of a borough-block-lot number.
 BOROUGH_BY_DIGIT = {
     "1": "MANHATTAN",
@@ -70,6 +73,11 @@ def clean_text(c: Column | str) -> Column:
     return F.when(~s.isin("", "0"), s)
 
 
+def plain_cast(c: Column, type_name: str) -> Column:
+    """Number text as ``type_name``; NULL for anything else, a number with a type letter included."""
+    return F.when(~c.rlike(_NUMBER_SUFFIX), c.try_cast(type_name))
+
+
 def strict_cast(c: Column | str, type_name: str, label: str) -> Column:
     """Cast text to ``type_name``; NULL stays NULL, unparseable text fails the job.
 
@@ -77,7 +85,7 @@ def strict_cast(c: Column | str, type_name: str, label: str) -> Column:
     ``raise_error`` stops the query with a message naming the value.
     """
     c = col_(c)
-    parsed = c.try_cast(type_name)
+    parsed = plain_cast(c, type_name)
     return F.when(c.isNull(), F.lit(None).cast(type_name)).when(
         parsed.isNotNull(), parsed
     ).otherwise(

@@ -50,6 +50,11 @@ class Build:
     def building_footprints(self) -> DataFrame:
         return self._shared(L.load_building_footprints(spread(self.raw.table("footprints"))), "footprints")
 
+    @cached_property
+    def footprint_attributes(self) -> DataFrame:
+        """The footprints for steps that need no shapes: nothing is stored, and only the columns in use are read."""
+        return L.load_building_footprints(self.raw.table("footprints"))
+
     @cached_property
     def landmarks(self) -> DataFrame:
         return L.load_landmarks(self.raw.table("landmark_buildings"))

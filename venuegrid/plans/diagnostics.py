@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuegrid.functions import geometry as G
-from venuegrid.functions.text import has_text, without_commas
+from venuegrid.functions.text import has_text, plain_cast, without_commas
 from venuegrid.operators.rollups import usable_key
 from venuegrid.operators.spatial import containment_pairs
 from venuegrid.plans.businesses import BUSINESS_COLUMNS as BUSINESS_KEY_COLUMNS
@@ -124,7 +124,7 @@ def _bad(df: DataFrame, table: str, column: str, is_bad: Column) -> DataFrame:
 
 def _number_bad(c: str, type_name: str = "double") -> Column:
     v = F.col(c)
-    return v.isNotNull() & (v != F.lit("")) & without_commas(v).try_cast(type_name).isNull()
+    return v.isNotNull() & (v != F.lit("")) & plain_cast(without_commas(v), type_name).isNull()
 
 
 def invalid_raw_values(raw: dict[str, DataFrame]) -> DataFrame:
@@ -147,12 +147,12 @@ def invalid_raw_values(raw: dict[str, DataFrame]) -> DataFrame:
 
     def strict_bad(c: str) -> Column:
         v = F.col(c)
-        return v.isNotNull() & (v != F.lit("")) & v.try_cast("double").isNull()
+        return v.isNotNull() & (v != F.lit("")) & plain_cast(v, "double").isNull()
 
     def blank_ok_bad(c: str, type_name: str = "double", commas: bool = False) -> Column:
         v = F.col(c)
         text = without_commas(v) if commas else v
-        return has_text(v) & text.try_cast(type_name).isNull()
+        return has_text(v) & plain_cast(text, type_name).isNull()
 
     parts = [
         *[_bad(fp, "footprints", c, _number_bad(c)) for c in ("shape_area", "ground_elevation", "height_roof", "length")],

@@ -21,6 +21,7 @@ from venuegrid.plans import diagnostics as D
 from venuegrid.plans import reports as RP
 from venuegrid.plans.build import Build
 from venuegrid.plans.osm import element_triage, load_osm_businesses
+from venuegrid.plans.pipeline import export_venue_documents
 from venuegrid.plans.pipeline import rebuild_all_tables as _rebuild
 from venuegrid.session import new_run_folder
 from venuegrid.sources.raw import RawTables
@@ -265,7 +266,7 @@ def approx_distinct_bins_by_table(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def approx_height_quantiles_by_borough(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return RP.approx_height_quantiles_by_borough(_b(spark, raw_dir).building_footprints)
+    return RP.approx_height_quantiles_by_borough(_b(spark, raw_dir).footprint_attributes)
 
 
 def corporations_by_county_and_type(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -281,16 +282,16 @@ def license_geocoding_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def orphan_certified_bins(spark: SparkSession, raw_dir: str) -> DataFrame:
     b = _b(spark, raw_dir)
-    return D.orphan_certified_bins(b.sbs_certified_businesses, b.building_footprints)
+    return D.orphan_certified_bins(b.sbs_certified_businesses, b.footprint_attributes)
 
 
 def orphan_landmark_bins(spark: SparkSession, raw_dir: str) -> DataFrame:
     b = _b(spark, raw_dir)
-    return D.orphan_landmark_bins(b.landmarks, b.building_footprints)
+    return D.orphan_landmark_bins(b.landmarks, b.footprint_attributes)
 
 
 def shared_bin_footprints(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return D.shared_bin_footprints(_b(spark, raw_dir).building_footprints)
+    return D.shared_bin_footprints(_b(spark, raw_dir).footprint_attributes)
 
 
 def businesses_in_several_footprints(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -338,8 +339,11 @@ def osm_multi_key_elements(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def rebuild_all_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write all eleven tables under a new folder of the shared root; row counts."""
-    return _rebuild(spark, RawTables(spark, raw_dir), new_run_folder(spark, "tables"))
+    """Write all eleven tables under a new folder of the shared root, then export the venue documents; row counts."""
+    root = new_run_folder(spark, "tables")
+    counts = _rebuild(spark, RawTables(spark, raw_dir), root)
+    export_venue_documents(spark, root, f"{root}/venue_documents")
+    return counts
 
 
 def venue_export_single_array(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Each table is written to ``<root>/<table>`` in full (overwrite), then read back
 by the tables that depend on it, so lineage is cut at every stored table and a
 lost executor only recomputes the current step. A manifest records finished
-tables; a rerun into the same root skips them, and any unfinished table is
-replaced in full, so nothing is ever appended twice.
+tables: a run that stopped part-way resumes after them, while a finished run
+starts afresh and replaces every table, so new input always arrives and nothing
+is ever appended twice.
 """
 
 from __future__ import annotations
@@ -39,7 +40,18 @@ TABLE_ORDER = (
 )
 
 
-def _builders(raw: RawTables, stored: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+# Building and business pairs, stored once for the buildings and the document export.
+PAIRS = "building_business_pairs"
+
+
+def _builders(
+    raw: RawTables, stored: Callable[[str], DataFrame], root: str
+) -> dict[str, Callable[[], DataFrame]]:
+    def pairs() -> DataFrame:
+        found = BLD.building_business_pairs(stored("building_footprints"), stored("derived_businesses"))
+        write_table(found, f"{root}/{PAIRS}")
+        return stored(PAIRS)
+
     return {
         "building_footprints": lambda: L.load_building_footprints(spread(raw.table("footprints"))),
         "landmarks": lambda: L.load_landmarks(raw.table("landmark_buildings")),
@@ -55,8 +67,7 @@ def _builders(raw: RawTables, stored: Callable[[str], DataFrame]) -> dict[str, C
             stored("sbs_certified_businesses"), L.load_boundary(raw.table("boundary_features")),
         ),
         "derived_buildings": lambda: BLD.derived_buildings(
-            stored("building_footprints"), stored("landmarks"), stored("sbs_certified_businesses"),
-            BLD.building_business_pairs(stored("building_footprints"), stored("derived_businesses")),
+            stored("building_footprints"), stored("landmarks"), stored("sbs_certified_businesses"), pairs(),
         ),
     }
 
@@ -81,15 +92,17 @@ def _finished(spark: SparkSession, root: str) -> dict[str, int]:
 def rebuild_all_tables(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     """Build every stored table under ``root``; return (table_name, row_count).
 
-    Tables finished by an earlier run into the same ``root`` are kept; the
-    rest are rebuilt in order, each replaced in full and recorded once done.
+    Tables that an unfinished run into the same ``root`` completed are kept. All
+    others are built in order, each replaced in full and recorded once done.
     """
 
     def stored(name: str) -> DataFrame:
         return read_table(spark, f"{root}/{name}")
 
-    builders = _builders(raw, stored)
+    builders = _builders(raw, stored, root)
     done = _finished(spark, root)
+    if all(name in done for name in TABLE_ORDER):
+        done = {}
     for name in TABLE_ORDER:
         if name in done:
             continue
@@ -112,9 +125,6 @@ def rebuild_all_tables(spark: SparkSession, raw: RawTables, root: str) -> DataFr
 def export_venue_documents(spark: SparkSession, root: str, out_path: str) -> int:
     """Separate export step: venue documents from the stored tables as JSON Lines."""
     buildings = read_table(spark, f"{root}/derived_buildings")
-    pairs = BLD.building_business_pairs(
-        read_table(spark, f"{root}/building_footprints"), read_table(spark, f"{root}/derived_businesses")
-    )
-    docs = V.venue_documents(buildings, V.venue_summary(pairs))
+    docs = V.venue_documents(buildings, V.venue_summary(read_table(spark, f"{root}/{PAIRS}")))
     write_documents(docs, out_path)
-    return spark.read.json(out_path).count()
+    return spark.read.text(out_path).count()

@@ -68,22 +68,40 @@ def clipped_license_stream(
     return clip_to_features(tiered, boundary).select(*B.BUSINESS_COLUMNS)
 
 
-def stream_osm_businesses(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stream the saved map elements into a map-business table; return the table."""
+def _places(spark: SparkSession, job: str, table_path: str | None, checkpoint_path: str | None) -> tuple[str, str]:
+    if bool(table_path) != bool(checkpoint_path):
+        raise ValueError("a table resumes only with its own checkpoint: give both paths or neither")
+    run = new_run_folder(spark, job)
+    return table_path or f"{run}/table", checkpoint_path or f"{run}/checkpoint"
+
+
+def stream_osm_businesses(
+    spark: SparkSession, raw_dir: str, table_path: str | None = None, checkpoint_path: str | None = None
+) -> DataFrame:
+    """Stream the saved map elements into a map-business table; return the table.
+
+    With the paths of an earlier call, the stream appends to its table and
+    resumes where it stopped; without them it starts a new table.
+    """
     raw = RawTables(spark, raw_dir)
     source = source_glob(f"{raw_dir.rstrip('/')}/osm_elements.parquet")
-    run = new_run_folder(spark, "stream_osm_businesses")
+    table_path, checkpoint_path = _places(spark, "stream_osm_businesses", table_path, checkpoint_path)
     stream = map_business_stream(spark, source, raw.table("osm_elements").schema)
-    run_to_table(stream, f"{run}/osm_businesses", f"{run}/_checkpoint")
-    return spark.read.parquet(f"{run}/osm_businesses")
+    run_to_table(stream, table_path, checkpoint_path)
+    return spark.read.parquet(table_path)
+
 
+def stream_clipped_licenses(
+    spark: SparkSession, raw_dir: str, table_path: str | None = None, checkpoint_path: str | None = None
+) -> DataFrame:
+    """Stream license records into tiered, clipped business rows; return the table.
 
-def stream_clipped_licenses(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stream license records into tiered, clipped business rows; return the table."""
+    The paths work as in ``stream_osm_businesses``.
+    """
     raw = RawTables(spark, raw_dir)
     source = source_glob(f"{raw_dir.rstrip('/')}/license_records.parquet")
-    run = new_run_folder(spark, "stream_clipped_licenses")
+    table_path, checkpoint_path = _places(spark, "stream_clipped_licenses", table_path, checkpoint_path)
     boundary = load_boundary(raw.table("boundary_features"))
     stream = clipped_license_stream(spark, source, raw.table("license_records").schema, boundary)
-    run_to_table(stream, f"{run}/derived_businesses", f"{run}/_checkpoint")
-    return spark.read.parquet(f"{run}/derived_businesses")
+    run_to_table(stream, table_path, checkpoint_path)
+    return spark.read.parquet(table_path)

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from venuegrid.plans import businesses as B
 from venuegrid.plans import reports as RP
+from venuegrid.plans.build import Build
+from venuegrid.session import new_run_folder
+from venuegrid.sources.raw import RawTables
+
+SOURCES = ("osm_elements", "license_records", "food_stores", "certified_vendors")
 
 
 def refresh_derived_businesses(
@@ -47,3 +52,30 @@ def refresh_derived_businesses(
 def stored_derived_businesses(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored table without its batch column."""
     return spark.read.parquet(table_path).select(*B.BUSINESS_COLUMNS)
+
+
+def refresh_from_deliveries(spark: SparkSession, raw_dir: str, table_path: str | None = None) -> DataFrame:
+    """Start the stored table from the source tables, then merge each day's deliveries; return the table.
+
+    ``<source>_batches`` holds rows that reached a source later, with the day in
+    ``received_on``. The per-source counts after each refresh are kept beside the
+    table, in ``<table_path>_counts``. A rerun with the same path gives the same table.
+    """
+    table_path = table_path or new_run_folder(spark, "refresh_derived_businesses")
+    raw = RawTables(spark, raw_dir)
+    later = {name: raw.table(f"{name}_batches") for name in SOURCES}
+    days = None
+    for df in later.values():
+        days = df.select("received_on") if days is None else days.union(df.select("received_on"))
+    batches = [("start", raw)]
+    for (day,) in days.distinct().orderBy("received_on").collect():
+        new = {n: df.where(F.col("received_on").eqNullSafe(F.lit(day))).drop("received_on") for n, df in later.items()}
+        batches.append((day or "undated", raw.with_tables(**new)))
+    for batch_id, tables in batches:
+        b = Build(tables)
+        counts = refresh_derived_businesses(
+            spark, table_path, batch_id, b.osm_businesses, b.issued_licenses, b.retail_food_stores,
+            b.sbs_certified_businesses, b.boundary,
+        )
+        counts.write.mode("overwrite").parquet(f"{table_path}_counts/batch_id={batch_id}")
+    return stored_derived_businesses(spark, table_path)
