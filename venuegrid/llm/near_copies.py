@@ -7,7 +7,7 @@ pairing a list's members with each other, every member is paired with the list's
 leader, so the pairs grow with the lists and not with their squares; pairs that
 meet in several lists count as overlap. The sketch of the union estimates the
 similarity, and the full shingle sets confirm it. Among the texts that came near
-a leader, every list then chooses a leader of its own by chance, until a round
+a leader, every list then chooses a leader of its own by chance, until a turn
 joins no further components.
 """
 
