@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from venuegrid.llm.textarrays import slices
 
+PARTS = 16
+
 
 def table(spark, raw_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables."""
@@ -51,11 +53,14 @@ def smallest_hashes(df: DataFrame, group: str, key: str, size: int) -> DataFrame
     """For each group the ``size`` smallest distinct hashes of ``key``, as (``group``, ``sample_key``).
 
     An even sample of distinct keys whose rows do not depend on partitioning;
-    copies of one key count once, and no task sees more than its share of a group.
+    copies of one key count once. Each group is thinned in ``PARTS`` parts first,
+    so the last step reads at most ``PARTS`` times ``size`` keys of it.
     """
     keys = df.select(group, F.xxhash64(key).alias("sample_key")).where(F.col(group).isNotNull()).distinct()
-    place = F.row_number().over(Window.partitionBy(group).orderBy("sample_key"))
-    return keys.withColumn("sample_place", place).where(F.col("sample_place") <= size).drop("sample_place")
+    for part in ([group, F.pmod("sample_key", F.lit(PARTS))], [group]):
+        place = F.row_number().over(Window.partitionBy(*part).orderBy("sample_key"))
+        keys = keys.withColumn("sample_place", place).where(F.col("sample_place") <= size).drop("sample_place")
+    return keys
 
 
 def remainder(column: str, divisor: int) -> F.Column:
