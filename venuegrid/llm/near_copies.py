@@ -1,14 +1,14 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles; the smallest values of a text are its
-sketch. Texts with the same shingle set form a class and go on as one. Each
-retained value has an inverted list of the classes that hold it. Instead of
-pairing a list's members with each other, every member is paired with the list's
-leader, so the pairs grow with the lists and not with their squares; pairs that
-meet in several lists count as overlap. The sketch of the union estimates the
-similarity, and the full shingle sets confirm it. Among the texts that came near
-a leader, every list then chooses a leader of its own by chance, until a turn
-joins no further components.
+sketch. Texts with the same shingle set form a class and go on as one. Each run
+of successive retained values has an inverted list of the classes that hold it:
+single values may be everywhere in a large corpus, a run of three is shared by
+related texts only. Instead of pairing a list's members with each other, every
+member is paired with the list's leader, so the pairs grow with the lists and
+not with their squares. The sketch of the union estimates the similarity, and
+the full shingle sets confirm it. Lists that still hold several components then
+choose further leaders by chance, until a turn joins nothing more.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ from venuegrid.session import materialize
 
 SKETCH = 32
 """Hash values kept of each text."""
+RUN = 3
+"""Successive retained values that make one list.
+
+Texts that share 80 hundredths of a union of 6 to 32 shingles always have such a
+run in common, larger ones miss it about once in 100,000 pairs.
+"""
 LEADERS = 4
 """Leaders that each list has in the later turns."""
 WIDTH = 5
@@ -59,27 +65,51 @@ def _checked_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SHIPPED_IDS else df
 
 
+def _list_keys(percent: int) -> Column:
+    """The lists that a sketch belongs to.
+
+    Sets of 4 and 5 shingles that are alike may share a run of two only; smaller
+    ones are alike only if they are equal. Lower limits break the runs, so there
+    every value has its list.
+    """
+    if percent < 80:
+        return F.col("sketch")
+    size = F.size("sketch")
+    runs = lambda n: F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.xxhash64(F.slice("sketch", i, n)))
+    return F.when(size > 5, runs(RUN)).when(size > 3, runs(2))
+
+
 def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with the leaders of its lists.
+    """Each member with those leaders of its lists that are in another component.
 
     In the first turn all lists order their members alike, so that near texts
-    meet the same leader in several lists, and pairs that meet once only are
-    unrelated. Later every list has ``LEADERS`` orders of its own, and a member
-    meets many leaders.
+    meet the same leader. Later every list has ``LEADERS`` orders of its own.
     """
-    leader = lambda *seed: F.min(F.struct(F.xxhash64("node", *seed).alias("order"), "node", "n_shingles"))
+    leader = lambda *seed: F.min(F.struct(F.xxhash64("node", *seed).alias("order"), "node", "n_shingles", "component"))
     orders = [[F.lit(turn), F.lit(i), "value"] for i in range(LEADERS)] if turn else [[]]
     leaders = members.groupBy("value").agg(F.array(*[leader(*o) for o in orders]).alias("leaders"))
-    leaders = leaders.select("value", F.explode(F.array_distinct(F.transform("leaders", lambda x: x.dropFields("order")))).alias("leader"))
+    leaders = leaders.select("value", F.explode(F.array_distinct(F.transform("leaders", lambda x: x.dropFields("order")))).alias("l"))
     return (
         members.join(leaders, "value")
-        .where(F.col("node") != F.col("leader.node"))
-        .groupBy("node", "n_shingles", F.col("leader.node").alias("leader"), F.col("leader.n_shingles").alias("n_leader"))
-        .agg(F.count("*").alias("overlap"))
-        .where(F.col("overlap") > (0 if turn else 1))
+        .where(F.col("component") != F.col("l.component"))
+        .select(
+            F.greatest("node", "l.node").alias("node"),
+            F.least("node", "l.node").alias("leader"),
+            F.least("n_shingles", "l.n_shingles").alias("smaller"),
+            F.greatest("n_shingles", "l.n_shingles").alias("larger"),
+        )
+        .distinct()
     )
 
 
+def _open_lists(members: DataFrame, near: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists whose members, as far as they are ``near`` others, are not all in one component yet."""
+    named = members.drop("component").join(near, "node").join(groups, "node", "left")
+    named = named.withColumn("component", F.coalesce("component", "node"))
+    several = named.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return materialize(named.join(several.where("low < high").select("value"), "value"), purpose="lists")
+
+
 def _alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (a + b - shared)
 
@@ -137,33 +167,27 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
         .withColumn("node", F.monotonically_increasing_id())
     )
     classes = materialize(classes, purpose="classes")
-    members = classes.select("node", "n_shingles", F.explode("sketch").alias("value"))
+    members = classes.select("node", "n_shingles", F.explode(_list_keys(percent)).alias("value"))
     shared = members.groupBy("value").count().where("count > 1").select("value")
-    members = materialize(members.join(shared, "value"), purpose="lists")
+    members = materialize(members.join(shared, "value").withColumn("component", F.col("node")), purpose="lists")
     groups = tested = full = None
     turn = 0
     while True:
-        pairs = _leader_pairs(members, turn).where(
-            100 * F.least("n_shingles", "n_leader") >= percent * F.greatest("n_shingles", "n_leader")
-        )
+        pairs = _leader_pairs(members, turn).where(100 * F.col("smaller") >= percent * F.col("larger"))
+        pairs = pairs.select("node", "leader")
         if turn:
-            other = groups.select(F.col("node").alias("leader"), F.col("component").alias("leader_component"))
-            pairs = pairs.join(groups, "node", "left").join(other, "leader", "left")
-            pairs = pairs.where(F.coalesce("component", "node") != F.coalesce("leader_component", "leader"))
-            pairs = pairs.select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
             pairs = pairs.join(tested, ["node", "leader"], "left_anti")
-        pairs = materialize(_estimated(pairs.select("node", "leader"), classes, percent), purpose="pairs")
+        pairs = materialize(_estimated(pairs, classes, percent), purpose="pairs")
         if turn == 0:
             near = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
             full = _full_sets(near, classes, docs, width)
-            members = materialize(members.join(full.select("node"), "node"), purpose="lists")
         new = materialize(_confirmed(pairs, full, percent), purpose="links")
         if new.isEmpty():
             break
-        both = pairs.select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader"))
-        tested = both if tested is None else tested.union(both)
+        tested = pairs if tested is None else tested.union(pairs)
         links = new if groups is None else groups.select("node", F.col("component").alias("leader")).union(new)
         groups = components(links, "node", "leader")
+        members = _open_lists(members, full.select("node"), groups)
         turn += 1
     if groups is None:
         groups = classes.select("node", F.col("node").alias("component")).limit(0)
