@@ -16,7 +16,7 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuegrid.llm.components import components
@@ -82,12 +82,14 @@ def _list_keys(percent: int) -> Column:
 def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Each member with those leaders of its lists that are in another component.
 
-    In the first turn all lists order their members alike, so that near texts
-    meet the same leader. Later every list has ``LEADERS`` orders of its own.
+    In the first turn the member that shares most lists leads: of the copies of
+    a text it has the fewest changes of its own, and so is near most others.
+    Later every list has ``LEADERS`` leaders by chance.
     """
-    leader = lambda *seed: F.min(F.struct(F.xxhash64("node", *seed).alias("order"), "node", "n_shingles", "component"))
-    orders = [[F.lit(turn), F.lit(i), "value"] for i in range(LEADERS)] if turn else [[]]
-    leaders = members.groupBy("value").agg(F.array(*[leader(*o) for o in orders]).alias("leaders"))
+    leader = lambda order: F.min(F.struct(order.alias("order"), "node", "n_shingles", "component"))
+    orders = [F.xxhash64("node", F.lit(turn), F.lit(i), "value") for i in range(LEADERS)]
+    orders = orders if turn else [F.struct(-F.col("in_lists"), F.xxhash64("node"))]
+    leaders = members.groupBy("value").agg(F.array(*[leader(o) for o in orders]).alias("leaders"))
     leaders = leaders.select("value", F.explode(F.array_distinct(F.transform("leaders", lambda x: x.dropFields("order")))).alias("l"))
     return (
         members.join(leaders, "value")
@@ -169,7 +171,8 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
     classes = materialize(classes, purpose="classes")
     members = classes.select("node", "n_shingles", F.explode(_list_keys(percent)).alias("value"))
     shared = members.groupBy("value").count().where("count > 1").select("value")
-    members = materialize(members.join(shared, "value").withColumn("component", F.col("node")), purpose="lists")
+    members = members.join(shared, "value").withColumn("in_lists", F.count("*").over(Window.partitionBy("node")))
+    members = materialize(members.withColumn("component", F.col("node")), purpose="lists")
     groups = tested = full = None
     turn = 0
     while True:
