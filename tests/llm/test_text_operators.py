@@ -43,6 +43,7 @@ def docs(spark):
     rows += [(50 + i, " ".join([*base[:i], "changed", *base[i + 1 :]]), "aa", None, 1) for i in range(6)]
     rows += [(60, None, "aa", "x", 1), (61, "", "bb", "x", 1), (62, "12 !?", None, "x", 1), (None, words(3, 60), "aa", "x", 1)]
     rows += [(3, words(3, 60), "aa", "x", 3), (63, "one", "aa", "x", 1), (64, words(7, 40_000), "aa", "x", 1)]
+    rows += [(70, "p q r s t u v", None, "x", 1), (71, "p q r s t u", None, "x", 1)]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 

@@ -76,7 +76,7 @@ def _list_keys(percent: int) -> Column:
         return F.col("sketch")
     size = F.size("sketch")
     runs = lambda n: F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.xxhash64(F.slice("sketch", i, n)))
-    return F.when(size > 5, runs(RUN)).when(size > 3, runs(2))
+    return F.when(size > 5, runs(RUN)).when(size > 3, F.concat(runs(2), runs(RUN)))
 
 
 def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
