@@ -7,8 +7,9 @@ single values may be everywhere in a large corpus, a run of three is shared by
 related texts only. Instead of pairing a list's members with each other, every
 member is paired with the list's leader, so the pairs grow with the lists and
 not with their squares. The sketch of the union estimates the similarity, and
-the full shingle sets confirm it. Lists that still hold several components then
-choose further leaders by chance, until a turn joins nothing more.
+the full shingle sets confirm it. Longer runs have lists too: in a large group of
+varied copies they gather those that are closest to each other, each with a leader.
+Texts that found candidates but no link meet further leaders of their lists.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ from venuegrid.session import materialize
 
 SKETCH = 32
 """Hash values kept of each text."""
-RUN = 3
+RUNS = (3, 6, 12)
 """Successive retained values that make one list.
 
-Texts that share 80 hundredths of a union of 6 to 32 shingles always have such a
-run in common, larger ones miss it about once in 100,000 pairs.
+Texts that share 80 hundredths of a union of 6 to 32 shingles always have a run of
+three in common, larger ones miss it about once in 100,000 pairs.
 """
-LEADERS = 4
-"""Leaders that each list has in the later turns."""
+MORE_LEADERS = 4
+"""Leaders of each list that texts without a link meet afterwards."""
 WIDTH = 5
 PERCENT = 80
 MARGIN = 30
@@ -75,43 +76,33 @@ def _list_keys(percent: int) -> Column:
     if percent < 80:
         return F.col("sketch")
     size = F.size("sketch")
-    runs = lambda n: F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.xxhash64(F.slice("sketch", i, n)))
-    return F.when(size > 5, runs(RUN)).when(size > 3, F.concat(runs(2), runs(RUN)))
 
+    def runs(n: int) -> Column:
+        hashed = F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.xxhash64(F.slice("sketch", i, n)))
+        return F.when(size >= n, hashed).otherwise(F.array().cast("array<long>"))
 
-def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with those leaders of its lists that are in another component.
+    longer = F.concat(*[runs(n) for n in RUNS])
+    return F.when(size > 5, longer).when(size > 3, F.concat(runs(2), longer))
 
-    In the first turn the member that shares most lists leads: of the copies of
-    a text it has the fewest changes of its own, and so is near most others.
-    Later every list has ``LEADERS`` leaders by chance.
-    """
-    leader = lambda order: F.min(F.struct(order.alias("order"), "node", "n_shingles", "component"))
-    orders = [F.xxhash64("node", F.lit(turn), F.lit(i), "value") for i in range(LEADERS)]
-    orders = orders if turn else [F.struct(-F.col("in_lists"), F.xxhash64("node"))]
-    leaders = members.groupBy("value").agg(F.array(*[leader(o) for o in orders]).alias("leaders"))
-    leaders = leaders.select("value", F.explode(F.array_distinct(F.transform("leaders", lambda x: x.dropFields("order")))).alias("l"))
+
+def _by_chance(number: int) -> Column:
+    """An order of a list's members that differs between lists and numbers."""
+    return F.xxhash64("node", "value", F.lit(number))
+
+
+def _leader_pairs(members: DataFrame, lists: DataFrame, orders: list[Column], percent: int) -> DataFrame:
+    """Each member with the first of its lists in each order, if their sizes allow the wanted similarity."""
+    first = [F.min(F.struct(o.alias("order"), "node", "n_shingles")).dropFields("order") for o in orders]
+    leaders = lists.groupBy("value").agg(F.array_distinct(F.array(*first)).alias("leaders"))
+    smaller, larger = F.least("n_shingles", "l.n_shingles"), F.greatest("n_shingles", "l.n_shingles")
     return (
-        members.join(leaders, "value")
-        .where(F.col("component") != F.col("l.component"))
-        .select(
-            F.greatest("node", "l.node").alias("node"),
-            F.least("node", "l.node").alias("leader"),
-            F.least("n_shingles", "l.n_shingles").alias("smaller"),
-            F.greatest("n_shingles", "l.n_shingles").alias("larger"),
-        )
+        members.join(leaders.select("value", F.explode("leaders").alias("l")), "value")
+        .where((F.col("node") != F.col("l.node")) & (100 * smaller >= percent * larger))
+        .select(F.greatest("node", "l.node").alias("node"), F.least("node", "l.node").alias("leader"))
         .distinct()
     )
 
 
-def _open_lists(members: DataFrame, near: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lists whose members, as far as they are ``near`` others, are not all in one component yet."""
-    named = members.drop("component").join(near, "node").join(groups, "node", "left")
-    named = named.withColumn("component", F.coalesce("component", "node"))
-    several = named.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return materialize(named.join(several.where("low < high").select("value"), "value"), purpose="lists")
-
-
 def _alike(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (a + b - shared)
 
@@ -172,28 +163,18 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
     members = classes.select("node", "n_shingles", F.explode(_list_keys(percent)).alias("value"))
     shared = members.groupBy("value").count().where("count > 1").select("value")
     members = members.join(shared, "value").withColumn("in_lists", F.count("*").over(Window.partitionBy("node")))
-    members = materialize(members.withColumn("component", F.col("node")), purpose="lists")
-    groups = tested = full = None
-    turn = 0
-    while True:
-        pairs = _leader_pairs(members, turn).where(100 * F.col("smaller") >= percent * F.col("larger"))
-        pairs = pairs.select("node", "leader")
-        if turn:
-            pairs = pairs.join(tested, ["node", "leader"], "left_anti")
-        pairs = materialize(_estimated(pairs, classes, percent), purpose="pairs")
-        if turn == 0:
-            near = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-            full = _full_sets(near, classes, docs, width)
-        new = materialize(_confirmed(pairs, full, percent), purpose="links")
-        if new.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
-        links = new if groups is None else groups.select("node", F.col("component").alias("leader")).union(new)
-        groups = components(links, "node", "leader")
-        members = _open_lists(members, full.select("node"), groups)
-        turn += 1
-    if groups is None:
-        groups = classes.select("node", F.col("node").alias("component")).limit(0)
+    members = materialize(members, purpose="lists")
+    # The member that shares most lists has the fewest changes of its own, and so is near most other copies.
+    pairs = _leader_pairs(members, members, [-F.col("in_lists"), _by_chance(0)], percent)
+    pairs = materialize(_estimated(pairs, classes, percent), purpose="pairs")
+    ends = lambda found: found.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    full = _full_sets(ends(pairs), classes, docs, width)
+    links = materialize(_confirmed(pairs, full, percent), purpose="links")
+    near = materialize(members.join(full.select("node"), "node"), purpose="lists")
+    alone = near.join(ends(links), "node", "left_anti")
+    pairs = _leader_pairs(alone, near, [_by_chance(i + 1) for i in range(MORE_LEADERS)], percent)
+    links = links.union(_confirmed(_estimated(pairs, classes, percent), full, percent))
+    groups = components(links, "node", "leader")
     named = classes.join(groups, "node", "left").select(
         "set_key", "first_id", F.coalesce("component", "node").alias("component")
     )
