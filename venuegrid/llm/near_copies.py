@@ -167,7 +167,7 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
     # The member that shares most lists has the fewest changes of its own, and so is near most other copies.
     pairs = _leader_pairs(members, members, [-F.col("in_lists"), _by_chance(0)], percent)
     pairs = materialize(_estimated(pairs, classes, percent), purpose="pairs")
-    ends = lambda found: found.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+    ends = lambda found: found.select("node").distinct().union(found.select("leader").distinct()).distinct()
     full = _full_sets(ends(pairs), classes, docs, width)
     links = materialize(_confirmed(pairs, full, percent), purpose="links")
     near = materialize(members.join(full.select("node"), "node"), purpose="lists")
