@@ -160,6 +160,23 @@ def test_near_copies_equal_brute_force(docs, no_docs, width):
     assert near_copies.group_copies(no_docs).count() == 0
 
 
+def test_varied_copies_are_joined_through_any_member(spark):
+    """Made-up copies of one text, most of them near the limit of likeness."""
+    r = random.Random(5)
+    base = words(1, 300).split()
+    texts = [" ".join(words(r.random(), 1) if r.random() < share else w for w in base) for share in [0.03 + 0.04 * r.random() for _ in range(500)]]
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if group[a] != group[b] and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    rows = near_copies.group_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/\r\nx", "same"), (2, "http://b/", "same"), (3, None, None), (4, "http://c/?q", "WARC/1.1\r\n\r\né"), (2, "http://b/", "same")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")

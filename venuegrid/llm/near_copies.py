@@ -4,18 +4,19 @@ One hash function orders all shingles; the smallest values of a text are its
 sketch. Texts with the same shingle set form a class and go on as one. Each run
 of successive retained values has an inverted list of the classes that hold it:
 single values may be everywhere in a large corpus, a run of three is shared by
-related texts only. Instead of pairing a list's members with each other, every
-member is paired with the list's leader, so the pairs grow with the lists and
-not with their squares. The sketch of the union estimates the similarity, and
-the full shingle sets confirm it. Longer runs have lists too: in a large group of
-varied copies they gather those that are closest to each other, each with a leader.
-Texts that found candidates but no link meet further leaders of their lists.
+related texts only. First every member of a list is paired with the list's
+leaders. The sketch of the union estimates the similarity, and the full shingle
+sets confirm it. Longer runs have lists too: in a large group of varied copies
+they gather those that are closest to each other, each with leaders. This joins
+most copies at little cost. Where a list still holds texts of several groups, all
+of them are compared with each other on their full sets.
 """
 
 from __future__ import annotations
 
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +34,11 @@ RUNS = (3, 6, 12)
 Texts that share 80 hundredths of a union of 6 to 32 shingles always have a run of
 three in common, larger ones miss it about once in 100,000 pairs.
 """
-MORE_LEADERS = 4
-"""Leaders of each list that texts without a link meet afterwards."""
+BLOCK_TEXTS = 2_000
+BLOCK_SHINGLES = 1 << 19
+"""A list of more texts or shingles is cut into blocks, and each block meets each other one."""
+COLUMNS = 2_048
+"""Shingles that are counted at a time when the texts of a block are compared."""
 WIDTH = 5
 PERCENT = 80
 MARGIN = 30
@@ -66,7 +70,7 @@ def _checked_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SHIPPED_IDS else df
 
 
-def _list_keys(percent: int) -> Column:
+def _list_keys(percent: int, lengths: tuple[int, ...] = RUNS) -> Column:
     """The lists that a sketch belongs to.
 
     Sets of 4 and 5 shingles that are alike may share a run of two only; smaller
@@ -81,19 +85,19 @@ def _list_keys(percent: int) -> Column:
         hashed = F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.xxhash64(F.slice("sketch", i, n)))
         return F.when(size >= n, hashed).otherwise(F.array().cast("array<long>"))
 
-    longer = F.concat(*[runs(n) for n in RUNS])
+    longer = F.concat(*[runs(n) for n in lengths])
     return F.when(size > 5, longer).when(size > 3, F.concat(runs(2), longer))
 
 
-def _by_chance(number: int) -> Column:
-    """An order of a list's members that differs between lists and numbers."""
-    return F.xxhash64("node", "value", F.lit(number))
+def _by_chance() -> Column:
+    """An order of a list's members that differs between lists."""
+    return F.xxhash64("node", "value")
 
 
-def _leader_pairs(members: DataFrame, lists: DataFrame, orders: list[Column], percent: int) -> DataFrame:
+def _leader_pairs(members: DataFrame, orders: list[Column], percent: int) -> DataFrame:
     """Each member with the first of its lists in each order, if their sizes allow the wanted similarity."""
     first = [F.min(F.struct(o.alias("order"), "node", "n_shingles")).dropFields("order") for o in orders]
-    leaders = lists.groupBy("value").agg(F.array_distinct(F.array(*first)).alias("leaders"))
+    leaders = members.groupBy("value").agg(F.array_distinct(F.array(*first)).alias("leaders"))
     smaller, larger = F.least("n_shingles", "l.n_shingles"), F.greatest("n_shingles", "l.n_shingles")
     return (
         members.join(leaders.select("value", F.explode("leaders").alias("l")), "value")
@@ -141,6 +145,62 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return joined.where(_alike(shared, F.size("held"), F.size("other"), percent)).select("node", "leader")
 
 
+def _open_lists(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The members of all lists that hold several groups, once for each pair of blocks they are in.
+
+    Lists with the same members count as one. The shortest runs suffice, as texts
+    that share a longer one share these too.
+    """
+    members = classes.join(groups, "node", "left").select(
+        "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode(_list_keys(percent, RUNS[:1])).alias("value")
+    )
+    same = [F.bit_xor(F.xxhash64("node")), F.min("component"), F.max("component"), F.count("*"), F.sum("n_shingles")]
+    names = ["members", "least", "most", "texts", "shingles"]
+    lists = members.groupBy("value").agg(*[c.alias(n) for c, n in zip(same, names, strict=True)]).where("least <> most")
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES))
+    lists = lists.groupBy(*names).agg(F.min("value").alias("value")).select("value", blocks.alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(own, i), F.greatest(own, i)))
+    return members.join(lists, "value").select("node", "component", "value", F.explode(meets).alias("block"))
+
+
+def joined_groups(component: np.ndarray, sets: pa.ListArray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Groups with texts that are alike, each with the one it joins; every text is compared with all of other groups."""
+    names, group, texts = np.unique(component, return_inverse=True, return_counts=True)
+    others = np.flatnonzero(group != np.argmax(texts))
+    sizes = np.diff(sets.offsets.to_numpy())
+    _, column, held = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    place = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[column]
+    order = np.argsort(place, kind="stable")
+    owner, place = np.repeat(np.arange(len(sizes)), sizes)[order], place[order]
+    shared = np.zeros((len(others), len(sizes)), dtype=np.float32)
+    for start in range(0, np.count_nonzero(held > 1), COLUMNS):
+        a, b = np.searchsorted(place, [start, start + COLUMNS])
+        holds = np.zeros((len(sizes), COLUMNS), dtype=np.float32)
+        holds[owner[a:b], place[a:b] - start] = 1
+        shared += holds[others] @ holds.T
+    alike = (100 + percent) * shared.astype(np.int64) >= percent * (sizes[others][:, None] + sizes)
+    alike &= group[others][:, None] != group
+    joined = np.arange(len(names))
+    for row in np.flatnonzero(alike.any(axis=1)):
+        met = np.unique(joined[np.append(group[alike[row]], group[others[row]])])
+        joined[np.isin(joined, met)] = met[0]
+    moved = joined != np.arange(len(names))
+    return names[moved], names[joined[moved]]
+
+
+def _remaining_links(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between groups whose texts share a list."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        sets = block.column("held").combine_chunks()
+        found = joined_groups(block.column("component").to_numpy(), sets, percent)
+        return pa.table([pa.array(c, pa.int64()) for c in found], names=["node", "leader"])
+
+    held = members.join(full, "node").select("value", "block", "component", "held")
+    return held.groupBy("value", "block").applyInArrow(compare, "node long, leader long").distinct()
+
+
 def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row per input row: ``key``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -165,16 +225,12 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
     members = members.join(shared, "value").withColumn("in_lists", F.count("*").over(Window.partitionBy("node")))
     members = materialize(members, purpose="lists")
     # The member that shares most lists has the fewest changes of its own, and so is near most other copies.
-    pairs = _leader_pairs(members, members, [-F.col("in_lists"), _by_chance(0)], percent)
+    pairs = _leader_pairs(members, [-F.col("in_lists"), _by_chance()], percent)
     pairs = materialize(_estimated(pairs, classes, percent), purpose="pairs")
-    ends = lambda found: found.select("node").distinct().union(found.select("leader").distinct()).distinct()
-    full = _full_sets(ends(pairs), classes, docs, width)
-    links = materialize(_confirmed(pairs, full, percent), purpose="links")
-    near = materialize(members.join(full.select("node"), "node"), purpose="lists")
-    alone = near.join(ends(links), "node", "left_anti")
-    pairs = _leader_pairs(alone, near, [_by_chance(i + 1) for i in range(MORE_LEADERS)], percent)
-    links = links.union(_confirmed(_estimated(pairs, classes, percent), full, percent))
-    groups = components(links, "node", "leader")
+    full = _full_sets(members.select("node").distinct(), classes, docs, width)
+    groups = components(_confirmed(pairs, full, percent), "node", "leader")
+    apart = _remaining_links(_open_lists(classes, groups, percent), full, percent)
+    groups = components(groups.select("node", F.col("component").alias("leader")).union(apart), "node", "leader")
     named = classes.join(groups, "node", "left").select(
         "set_key", "first_id", F.coalesce("component", "node").alias("component")
     )
