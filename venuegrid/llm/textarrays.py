@@ -82,11 +82,11 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word, A-Z lower-cased, and the first word of each text (with an end)."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, A-Z lower-cased if wanted, and the first word of each text (with an end)."""
     starts, ends, first = word_spans(data, bounds)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.multiply(_LOWER[data].astype(np.uint64) + np.uint64(1), _power_table("up", _MULTIPLIER, len(data)), out=total[1:])
+    np.multiply((_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1), _power_table("up", _MULTIPLIER, len(data)), out=total[1:])
     np.cumsum(total, out=total)
     words = (total[ends] - total[starts]) * _power_table("down", _INVERSE, len(data) + 1)[starts]
     return mix(words + (ends - starts).astype(np.uint64)), first
@@ -112,6 +112,21 @@ def shingles(words: np.ndarray, first: np.ndarray, width: int) -> Iterator[np.nd
             yield np.zeros(0, dtype=np.uint64)
 
 
+def phrases(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words that start at each place, built from halves, quarters and so on."""
+    found, length = None, 0
+    power, span = words, 1
+    while True:
+        if width & span:
+            rest = power[length:]
+            found = rest if found is None else mix(found[: len(rest)] * np.uint64(_MULTIPLIER) + rest)
+            length += span
+        if length == width:
+            return found
+        power = mix(power[: len(power) - span] * np.uint64(_INVERSE) + power[span:]) if len(power) > span else power[:0]
+        span *= 2
+
+
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     """A list column with one numpy array per row."""
     offsets = np.zeros(len(values) + 1, dtype=np.int32)
