@@ -5,9 +5,9 @@ sketch. Texts with the same shingle set form a class and go on as one. Each run
 of successive retained values has an inverted list of the classes that hold it:
 single values may be everywhere in a large corpus, a run of three is shared by
 related texts only. First every member of a list is paired with the list's
-leaders. The sketch of the union estimates the similarity, and the full shingle
+leader. The sketch of the union estimates the similarity, and the full shingle
 sets confirm it. Longer runs have lists too: in a large group of varied copies
-they gather those that are closest to each other, each with leaders. This joins
+they gather those that are closest to each other, each with a leader. This joins
 most copies at little cost. Where a list still holds texts of several groups, all
 of them are compared with each other on their full sets.
 """
@@ -89,18 +89,12 @@ def _list_keys(percent: int, lengths: tuple[int, ...] = RUNS) -> Column:
     return F.when(size > 5, longer).when(size > 3, F.concat(runs(2), longer))
 
 
-def _by_chance() -> Column:
-    """An order of a list's members that differs between lists."""
-    return F.xxhash64("node", "value")
-
-
-def _leader_pairs(members: DataFrame, orders: list[Column], percent: int) -> DataFrame:
-    """Each member with the first of its lists in each order, if their sizes allow the wanted similarity."""
-    first = [F.min(F.struct(o.alias("order"), "node", "n_shingles")).dropFields("order") for o in orders]
-    leaders = members.groupBy("value").agg(F.array_distinct(F.array(*first)).alias("leaders"))
+def _leader_pairs(members: DataFrame, order: Column, percent: int) -> DataFrame:
+    """Each member with the first of its lists in this order, if their sizes allow the wanted similarity."""
+    leaders = members.groupBy("value").agg(F.min(F.struct(order.alias("order"), "node", "n_shingles")).alias("l"))
     smaller, larger = F.least("n_shingles", "l.n_shingles"), F.greatest("n_shingles", "l.n_shingles")
     return (
-        members.join(leaders.select("value", F.explode("leaders").alias("l")), "value")
+        members.join(leaders, "value")
         .where((F.col("node") != F.col("l.node")) & (100 * smaller >= percent * larger))
         .select(F.greatest("node", "l.node").alias("node"), F.least("node", "l.node").alias("leader"))
         .distinct()
@@ -225,7 +219,7 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
     members = members.join(shared, "value").withColumn("in_lists", F.count("*").over(Window.partitionBy("node")))
     members = materialize(members, purpose="lists")
     # The member that shares most lists has the fewest changes of its own, and so is near most other copies.
-    pairs = _leader_pairs(members, [-F.col("in_lists"), _by_chance()], percent)
+    pairs = _leader_pairs(members, -F.col("in_lists"), percent)
     pairs = materialize(_estimated(pairs, classes, percent), purpose="pairs")
     full = _full_sets(members.select("node").distinct(), classes, docs, width)
     groups = components(_confirmed(pairs, full, percent), "node", "leader")
