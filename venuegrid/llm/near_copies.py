@@ -70,22 +70,22 @@ def _checked_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SHIPPED_IDS else df
 
 
-def _list_keys(percent: int, lengths: tuple[int, ...] = RUNS) -> Column:
-    """The lists that a sketch belongs to.
+def _list_keys(percent: int) -> Column:
+    """The lists that a sketch belongs to, each with ``value`` and whether its runs are the shortest.
 
     Sets of 4 and 5 shingles that are alike may share a run of two only; smaller
     ones are alike only if they are equal. Lower limits break the runs, so there
     every value has its list.
     """
     if percent < 80:
-        return F.col("sketch")
+        return F.transform("sketch", lambda v: F.struct(v.alias("value"), F.lit(True).alias("shortest")))
     size = F.size("sketch")
 
     def runs(n: int) -> Column:
-        hashed = F.transform(F.sequence(F.lit(1), size - (n - 1)), lambda i: F.xxhash64(F.slice("sketch", i, n)))
-        return F.when(size >= n, hashed).otherwise(F.array().cast("array<long>"))
+        key = lambda i: F.struct(F.xxhash64(F.slice("sketch", i, n)).alias("value"), F.lit(n <= RUNS[0]).alias("shortest"))
+        return F.when(size >= n, F.transform(F.sequence(F.lit(1), size - (n - 1)), key)).otherwise(F.array())
 
-    longer = F.concat(*[runs(n) for n in lengths])
+    longer = F.concat(*[runs(n) for n in RUNS])
     return F.when(size > 5, longer).when(size > 3, F.concat(runs(2), longer))
 
 
@@ -139,14 +139,14 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return joined.where(_alike(shared, F.size("held"), F.size("other"), percent)).select("node", "leader")
 
 
-def _open_lists(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_lists(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of all lists that hold several groups, once for each pair of blocks they are in.
 
     Lists with the same members count as one. The shortest runs suffice, as texts
     that share a longer one share these too.
     """
-    members = classes.join(groups, "node", "left").select(
-        "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode(_list_keys(percent, RUNS[:1])).alias("value")
+    members = members.where("shortest").join(groups, "node", "left").select(
+        "node", "n_shingles", F.coalesce("component", "node").alias("component"), "value"
     )
     same = [F.bit_xor(F.xxhash64("node")), F.min("component"), F.max("component"), F.count("*"), F.sum("n_shingles")]
     names = ["members", "least", "most", "texts", "shingles"]
@@ -214,7 +214,7 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
         .withColumn("node", F.monotonically_increasing_id())
     )
     classes = materialize(classes, purpose="classes")
-    members = classes.select("node", "n_shingles", F.explode(_list_keys(percent)).alias("value"))
+    members = classes.select("node", "n_shingles", F.inline(_list_keys(percent)))
     shared = members.groupBy("value").count().where("count > 1").select("value")
     members = members.join(shared, "value").withColumn("in_lists", F.count("*").over(Window.partitionBy("node")))
     members = materialize(members, purpose="lists")
@@ -223,7 +223,7 @@ def group_copies(df: DataFrame, key: str = "doc_id", text: str = "text", width:
     pairs = materialize(_estimated(pairs, classes, percent), purpose="pairs")
     full = _full_sets(members.select("node").distinct(), classes, docs, width)
     groups = components(_confirmed(pairs, full, percent), "node", "leader")
-    apart = _remaining_links(_open_lists(classes, groups, percent), full, percent)
+    apart = _remaining_links(_open_lists(members, groups), full, percent)
     groups = components(groups.select("node", F.col("component").alias("leader")).union(apart), "node", "leader")
     named = classes.join(groups, "node", "left").select(
         "set_key", "first_id", F.coalesce("component", "node").alias("component")
