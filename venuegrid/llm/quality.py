@@ -22,8 +22,8 @@ SAMPLE_PER_LABEL = 1500
 """Labelled documents taken of each label."""
 DIMENSIONS = 24
 NEIGHBOURS = 15
-BLOCK = 4096
-"""Documents compared with all labelled vectors at once."""
+BLOCK = 512
+"""Documents described and compared with all labelled vectors at once, which bounds the memory for short texts."""
 ACCEPTED = 0.7
 """Score from which a document counts as good."""
 
@@ -80,11 +80,10 @@ class LabelledSpace:
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """Share of the neighbours' weight that label 1 has, 0 to 1."""
-        vectors = self.project(term_shares(texts))
         k = min(NEIGHBOURS, len(self.labels))
         votes = [np.zeros(0)]
-        for i in range(0, len(vectors), BLOCK):
-            cosines = vectors[i : i + BLOCK] @ self.vectors.T
+        for i in range(0, len(texts), BLOCK):
+            cosines = self.project(term_shares(texts.slice(i, BLOCK))) @ self.vectors.T
             near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             weight = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6)
             votes.append((weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1))
