@@ -21,8 +21,9 @@ from venuegrid.session import materialize
 
 def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], good: Column) -> DataFrame:
     """The rows that ``judge`` finds good, as they were, whatever their other columns are called."""
-    packed = docs.select(F.struct("*").alias("document"), "text")
-    return judge(packed).where(good).select("document.*")
+    others = F.struct(*[c for c in docs.columns if c.lower() != "text"]).alias("document")
+    judged = judge(docs.select(others, "text")).where(good)
+    return judged.select(*[F.col("text") if c.lower() == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
