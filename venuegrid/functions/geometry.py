@@ -37,14 +37,8 @@ EDGE_TYPE = StructType(
     ]
 )
 
-# Exact-sign fallback of the orientation test: coordinates as DECIMAL(19, 16),
-# their differences as DECIMAL(18, 16) (below 100 degrees), whose products need
-# 37 digits and their difference 38, inside Spark's limit. The fallback is thus
-# exact for coordinates written with up to 16 decimals.
-_EXACT_COORD = "decimal(19,16)"
-_EXACT_DIFF = "decimal(18,16)"
 # Relative error bound of the double-precision orientation determinant; results
-# closer to zero than this are decided by the exact decimal fallback instead.
+# closer to zero than this are decided by error-free arithmetic instead.
 _ORIENT_ERROR = 1e-15
 
 
@@ -398,27 +392,61 @@ def shoelace_area(area: Column | str) -> Column:
 # ----------------------------------------------------------- point in polygon
 
 
+def _high_part(a: Column) -> Column:
+    """The upper half of a double's digits, so that products of halves are exact."""
+    scaled = a * F.lit(134217729.0)
+    return scaled - (scaled - a)
+
+
+def _exact_product(a: Column, b: Column) -> Column:
+    """A product as an array of two doubles, the rounding error first, whose sum is exact."""
+    p = a * b
+    ah, bh = _high_part(a), _high_part(b)
+    al, bl = a - ah, b - bh
+    return F.array(((ah * bh - p) + ah * bl + al * bh) + al * bl, p)
+
+
+def _added(parts: Column, b: Column) -> Column:
+    """Add a double to a sum kept as doubles that do not overlap, ascending in size."""
+
+    def step(acc: Column, x: Column) -> Column:
+        q = acc["q"]
+        total = q + x
+        back = total - q
+        error = (q - (total - back)) + (x - back)
+        return F.struct(total.alias("q"), F.concat(acc["errors"], F.array(error)).alias("errors"))
+
+    start = F.struct(b.alias("q"), F.array().cast("array<double>").alias("errors"))
+    return F.aggregate(parts, start, step, lambda r: F.concat(r["errors"], F.array(r["q"])))
+
+
+def exact_sign(products: list[tuple[Column, Column]]) -> Column:
+    """Sign of a sum of products of doubles, without any rounding.
+
+    Exact unless a product is too large or too small for its rounding error to be a double.
+    """
+    pairs = F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in products])
+    terms = F.flatten(F.transform(pairs, lambda t: _exact_product(t["a"], t["b"])))
+    total = F.aggregate(terms, F.array().cast("array<double>"), _added)
+    return F.signum(F.aggregate(total, F.lit(0.0), lambda last, x: F.when(x != 0, x).otherwise(last)))
+
+
 def orientation(e: Column, px: Column, py: Column) -> Column:
-    """Sign (-1, 0, 1) of the side of point p relative to edge e, exact near 0.
+    """Sign (-1, 0, 1) of the side of point p relative to edge e, exact on the given doubles.
 
     Positive when p lies left of the directed edge (x1, y1) -> (x2, y2). The
-    double determinant decides when it is clearly away from zero; otherwise a
-    DECIMAL recomputation gives the exact sign for the written coordinates.
+    double determinant decides when it is clearly away from zero; otherwise its
+    terms are summed without rounding.
     """
     l = (e["x2"] - e["x1"]) * (py - e["y1"])
     r = (px - e["x1"]) * (e["y2"] - e["y1"])
     det = l - r
     bound = (F.abs(l) + F.abs(r)) * F.lit(_ORIENT_ERROR)
-
-    def diff(a: Column, b: Column) -> Column:
-        return (a.try_cast(_EXACT_COORD) - b.try_cast(_EXACT_COORD)).try_cast(_EXACT_DIFF)
-
-    exact = F.signum(
-        diff(e["x2"], e["x1"]) * diff(py, e["y1"]) - diff(px, e["x1"]) * diff(e["y2"], e["y1"])
-    )
-    return F.when(F.abs(det) > bound, F.signum(det)).otherwise(
-        F.coalesce(exact, F.signum(det))
-    ).cast("int")
+    exact = exact_sign([
+        (e["x2"], py), (-e["x2"], e["y1"]), (-e["x1"], py),
+        (-px, e["y2"]), (px, e["y1"]), (e["x1"], e["y2"]),
+    ])
+    return F.when(F.abs(det) > bound, F.signum(det)).otherwise(exact).cast("int")
 
 
 def _polygon_test(pe: Column, px: Column, py: Column) -> Column:

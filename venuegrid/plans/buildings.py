@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuegrid.operators.nearest import nearest_areas
 from venuegrid.operators.rollups import (
     CERTIFIED_LISTS,
     LANDMARK_LISTS,
@@ -19,6 +20,7 @@ from venuegrid.operators.rollups import (
 )
 from venuegrid.operators.spatial import containment_pairs
 from venuegrid.plans.loads import FOOTPRINT_COLUMNS, with_centroid
+from venuegrid.session import materialize
 
 # Business fields carried through the containment join (what the venue
 # documents and reports need), plus the footprint's identity.
@@ -79,14 +81,31 @@ def derived_buildings(
     return filled.select(*DERIVED_BUILDING_COLUMNS)
 
 
-def derived_buildings_metrics(buildings: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Row, landmark, certified, matched-bin and column counts of the table."""
-    counts = buildings.agg(
+def derived_buildings_metrics(buildings: DataFrame) -> DataFrame:
+    """One row of counts over the table: rows, columns, landmarks, certified hosts and building numbers."""
+    return buildings.agg(
         F.count(F.lit(1)).alias("num_buildings"),
+        F.lit(len(buildings.columns)).alias("num_columns"),
         F.count_if("is_landmark").alias("buildings_with_landmark"),
         F.count_if("has_sbs_business").alias("buildings_with_sbs"),
+        F.count_distinct("bin").alias("matched_bins"),
     )
-    matched = occupied_bins(pairs).agg(F.count(F.lit(1))).scalar()
-    return counts.withColumns(
-        {"matched_bins": matched, "num_columns": F.lit(len(buildings.columns))}
+
+
+def nearest_building_for_unmatched(businesses: DataFrame, footprints: DataFrame) -> DataFrame:
+    """Every business that lies in no footprint, with the nearest one and its distance in metres.
+
+    Businesses at the same place share one search. Repeated rows stay.
+    """
+    places = businesses.select("geometry", F.col("geometry.x").alias("px"), F.col("geometry.y").alias("py")).distinct()
+    inside = containment_pairs(places, footprints, point_keep=("px", "py"), area_keep=("objectid",)).select("px", "py").distinct()
+    outside = materialize(places.join(inside, ["px", "py"], "left_anti").select("px", "py"), purpose="outside")
+    nearest = nearest_areas(outside, footprints, "objectid", ["bin"])
+    named = outside.join(nearest, ["px", "py"], "left")
+    located = businesses.select(
+        "source", "source_id", "latitude", "longitude", F.col("geometry.x").alias("px"), F.col("geometry.y").alias("py")
+    )
+    distance = F.when(F.col("distance_m") < 1e-6, 0.0).otherwise(F.col("distance_m"))
+    return located.join(named, ["px", "py"]).select(
+        "source", "source_id", "latitude", "longitude", "objectid", "bin", distance.alias("distance_m")
     )

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from venuegrid.operators import rollups as R
 from venuegrid.operators import spatial as S
 from venuegrid.operators import venues as V
+from venuegrid.plans import buildings as BLD
 from venuegrid.plans import businesses as B
 from venuegrid.plans import diagnostics as D
+from venuegrid.plans import entities as E
 from venuegrid.plans import reports as RP
 from venuegrid.plans.build import Build
-from venuegrid.plans.osm import element_triage, load_osm_businesses
+from venuegrid.plans.osm import element_triage
 from venuegrid.plans.pipeline import export_venue_documents
 from venuegrid.plans.pipeline import rebuild_all_tables as _rebuild
 from venuegrid.session import new_run_folder
@@ -121,10 +123,7 @@ def food_stores_in_boundary_by_county(spark: SparkSession, raw_dir: str) -> Data
 
 def osm_brands_in_boundary(spark: SparkSession, raw_dir: str) -> DataFrame:
     b = _b(spark, raw_dir)
-    positioned = load_osm_businesses(
-        b.raw.table("osm_elements").withColumn("__pos", F.monotonically_increasing_id()), carry=("__pos",)
-    )
-    return RP.osm_brands_in_boundary(b.derived_businesses, positioned)
+    return RP.osm_brands_in_boundary(b.osm_businesses, b.boundary)
 
 
 # --------------------------------------------------------------- buildings
@@ -154,6 +153,24 @@ def derived_buildings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _b(spark, raw_dir).derived_buildings
 
 
+def derived_buildings_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return BLD.derived_buildings_metrics(_b(spark, raw_dir).derived_buildings)
+
+
+def nearest_building_for_unmatched_businesses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    b = _b(spark, raw_dir)
+    return BLD.nearest_building_for_unmatched(b.derived_businesses, b.building_footprints)
+
+
+def venue_distinct_businesses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return E.venue_distinct_businesses(_b(spark, raw_dir).building_business_pairs)
+
+
+def business_legal_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    b = _b(spark, raw_dir)
+    return E.business_legal_entities(b.unified_business_sources, b.active_corporations)
+
+
 def venue_business_lists(spark: SparkSession, raw_dir: str) -> DataFrame:
     return V.venue_business_lists(_b(spark, raw_dir).building_business_pairs)
 

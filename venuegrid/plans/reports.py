@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from venuegrid.functions import geometry as G
 from venuegrid.functions.text import borough_of
-from venuegrid.functions.tiers import tier_words
+from venuegrid.functions.tiers import fit_category, tier_words
 from venuegrid.operators.ranking import top_k_per_group
 from venuegrid.operators.rollups import usable_key
+from venuegrid.operators.spatial import clip_to_features
 from venuegrid.operators.venues import display_name, name_origin
-from venuegrid.plans.osm import BUSINESS_KEYS
+from venuegrid.plans.businesses import keep_tiered
+from venuegrid.plans.osm import BUSINESS_KEYS, osm_subcategory
 
 
 def _count() -> Column:
@@ -301,21 +303,15 @@ def osm_repeated_elements(elements: DataFrame) -> DataFrame:
     )
 
 
-def osm_brands_in_boundary(derived: DataFrame, osm_with_position: DataFrame) -> DataFrame:
-    """Brand of each map business inside the boundary, counted per brand and tier.
+def osm_brands_in_boundary(osm: DataFrame, boundary: DataFrame) -> DataFrame:
+    """Brand of each tiered map business inside the boundary, counted per brand and tier.
 
-    The brand comes from the first delivered copy of the element (lowest
-    ``__pos``), found with one aggregation per element.
+    Every delivered copy of an element counts under its own brand, once for each
+    boundary feature that contains it.
     """
-    brand_of = osm_with_position.groupBy("osm_type", "osm_id").agg(
-        F.min_by("brand", "__pos").alias("brand")
-    ).select(
-        F.concat(F.col("osm_type"), F.lit("/"), F.col("osm_id").cast("string")).alias("source_id"),
-        "brand",
-    )
-    osm_rows = derived.where(F.col("source") == "osm").select("source_id", "fit_category")
-    joined = osm_rows.join(brand_of, "source_id", "inner").where(F.col("brand").isNotNull())
-    return joined.groupBy("brand", "fit_category").agg(_count().alias("n"))
+    tiered = osm.where(F.col("brand").isNotNull()).select("geometry", "brand", osm_subcategory().alias("subcategory"))
+    tiered = keep_tiered(tiered).select("geometry", "brand", fit_category("subcategory").alias("fit_category"))
+    return clip_to_features(tiered, boundary).groupBy("brand", "fit_category").agg(_count().alias("n"))
 
 
 # -------------------------------------------------------- register reports
