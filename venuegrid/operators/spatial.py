@@ -9,8 +9,8 @@ followed by the exact test of ``geometry.strictly_inside`` as a residual:
     Each shape's edges are bucketed by horizontal band; a point meets only the
     edges of its own band, which are exactly the edges its +x ray can cross.
     The band table is stored once and broadcast when its checked size allows,
-    so the point side is never shuffled; otherwise it is a shuffled equi-join
-    on the band.
+    so the point side is never shuffled; otherwise the shapes go through the
+    cells of the other join.
 
 ``containment_pairs``
     Many points against many small shapes (building footprints), both large.
@@ -19,6 +19,14 @@ followed by the exact test of ``geometry.strictly_inside`` as a residual:
     (level, cell). Shapes pick the level at which they cover at most
     ``max_cells`` x ``max_cells`` cells, so a huge shape never explodes into
     millions of cells and no shape is dropped or capped.
+
+    Shapes that are wide or have many edges are cut into more cells, and a cell
+    gets only the edges in its own columns. Of the edges farther east a point's
+    ray needs no more than whether it meets an odd number of them. That changes
+    only where one of them ends without another going on, so all of them together
+    come down to a few vertical edges, and to a single one where a cell lies inside.
+    The points of a huge shape are thus dealt over thousands of keys, most of which
+    cost one comparison.
 """
 
 from __future__ import annotations
@@ -38,6 +46,12 @@ DEFAULT_BAND = 2.0**-9
 DEFAULT_CELL = 2.0**-11
 # Edge entries up to which the band table is broadcast.
 BROADCAST_EDGE_LIMIT = 2_000_000
+# Shapes of more edges, or wider than so many finest cells, are cut into more cells:
+# at least LARGE_CELLS along their longer side, more for more edges.
+LARGE_EDGES = 512
+LARGE_SPAN = 64
+LARGE_CELLS = 64
+MOST_CELLS = 1024
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -87,8 +101,9 @@ def clip_to_features(
     containing feature; a NULL point matches nothing.
     """
     bands, entries = _checked_bands(features, band, feature_cols)
-    if entries <= broadcast_edge_limit:
-        bands = F.broadcast(bands)
+    if entries > broadcast_edge_limit:
+        return containment_pairs(points, features, points.columns, feature_cols, point=point)
+    bands = F.broadcast(bands)
     px, py = F.col(f"{point}.x"), F.col(f"{point}.y")
     keyed = points.withColumn("__band", F.floor(py / F.lit(band)))
     joined = keyed.join(bands, keyed["__band"] == bands["band"], "inner")
@@ -96,16 +111,6 @@ def clip_to_features(
     return hit.select(*[keyed[c] for c in points.columns], *_cols(feature_cols))
 
 
-def _band_table(features: DataFrame, band: float, feature_cols: Sequence[str],
-                broadcast_edge_limit: int) -> DataFrame:
-    """One row per band with every feature's edges there; broadcast when small."""
-    per_feature, entries = _checked_bands(features, band, feature_cols)
-    table = per_feature.groupBy("band").agg(
-        F.collect_list(F.struct(*_cols(feature_cols), F.col("polys"))).alias("__features")
-    )
-    return F.broadcast(table) if entries <= broadcast_edge_limit else table
-
-
 def flag_within_features(
     points: DataFrame,
     features: DataFrame,
@@ -120,8 +125,16 @@ def flag_within_features(
     Every point row is kept exactly once (a left join on the band, one band
     row per band), so the flag serves both semi- and anti-join questions.
     """
-    table = _band_table(features, band, feature_cols, broadcast_edge_limit)
+    per_feature, entries = _checked_bands(features, band, feature_cols)
     px, py = F.col(f"{point}.x"), F.col(f"{point}.y")
+    if entries > broadcast_edge_limit:
+        places = points.select(F.col(point).alias("__place")).distinct()
+        inside = containment_pairs(places, features, ("__place",), feature_cols, point="__place").select("__place").distinct()
+        found = points.join(inside, points[point] == inside["__place"], "left")
+        return found.select(*[points[c] for c in points.columns], F.col("__place").isNotNull().alias(flag))
+    table = F.broadcast(per_feature.groupBy("band").agg(
+        F.collect_list(F.struct(*_cols(feature_cols), F.col("polys"))).alias("__features")
+    ))
     keyed = points.withColumn("__band", F.floor(py / F.lit(band)))
     joined = keyed.join(table, keyed["__band"] == table["band"], "left")
     inside = F.coalesce(
@@ -130,29 +143,71 @@ def flag_within_features(
     return joined.select(*[keyed[c] for c in points.columns], inside.alias(flag))
 
 
+def _level(cells_along: Column, cell: float) -> Column:
+    """The lowest level at which the bounding box has at most so many cells along its longer side."""
+    span = F.greatest(F.col("__bbox.xmax") - F.col("__bbox.xmin"), F.col("__bbox.ymax") - F.col("__bbox.ymin"))
+    # log2 of a zero span is NULL, and greatest() skips NULL, giving level 0
+    return F.greatest(F.lit(0), F.ceil(F.log2(span / (F.lit(cell) * (cells_along - 1))))).cast("int")
+
+
+def _is_large(cell: float) -> Column:
+    edges = F.aggregate("__edges", F.lit(0), lambda n, polygon: n + F.size(polygon))
+    return (edges > LARGE_EDGES) | (_level(F.lit(LARGE_SPAN), cell) > 0)
+
+
 def _area_cells(areas: DataFrame, geometry: str, keep: Sequence[str], cell: float, max_cells: int) -> DataFrame:
     shapes = areas.select(
         *_cols(keep),
         G.polygon_edges(geometry).alias("__edges"),
         G.bounding_box(geometry).alias("__bbox"),
     )
+    large = materialize(shapes.where(_is_large(cell)), purpose="large-shapes")
     # No filter on __bbox here: Catalyst would push it below the projection and
     # parse every shape twice. A NULL box gives a NULL cell list, and exploding
-    # it yields no rows, which drops NULL and empty shapes just the same.
-    width = F.col("__bbox.xmax") - F.col("__bbox.xmin")
-    height = F.col("__bbox.ymax") - F.col("__bbox.ymin")
-    span = F.greatest(width, height) / F.lit(cell * (max_cells - 1))
-    # log2 of a zero span is NULL, and greatest() skips NULL, giving level 0
-    level = F.greatest(F.lit(0), F.ceil(F.log2(span))).cast("int")
-    shapes = shapes.withColumn("__level", level)
+    # it yields no rows, which drops NULL, empty and large shapes just the same.
+    shapes = shapes.withColumn("__level", _level(F.lit(max_cells), cell))
     size = F.lit(cell) * F.pow(F.lit(2.0), F.col("__level"))
     xs = F.sequence(F.floor(F.col("__bbox.xmin") / size), F.floor(F.col("__bbox.xmax") / size))
     ys = F.sequence(F.floor(F.col("__bbox.ymin") / size), F.floor(F.col("__bbox.ymax") / size))
     cells = F.flatten(F.transform(xs, lambda i: F.transform(ys, lambda j: F.struct(i.alias("cx"), j.alias("cy")))))
-    return shapes.select("*", F.explode(cells).alias("__cell")).select(
+    cells = shapes.select("*", F.explode(F.when(~_is_large(cell), cells)).alias("__cell")).select(
         *_cols(keep), "__edges", "__bbox", "__level",
         F.col("__cell.cx").alias("__cx"), F.col("__cell.cy").alias("__cy"),
     )
+    return cells if large.isEmpty() else cells.unionByName(_large_cells(large, keep, cell))
+
+
+def _large_cells(shapes: DataFrame, keep: Sequence[str], cell: float) -> DataFrame:
+    """The cells of large shapes, each with the edges that a point in it needs."""
+    edges = F.aggregate("__edges", F.lit(0), lambda n, polygon: n + F.size(polygon))
+    along = F.greatest(F.lit(LARGE_CELLS), F.least(F.lit(MOST_CELLS), F.ceil(F.sqrt(edges))))
+    shapes = shapes.withColumns({"__row": F.monotonically_increasing_id(), "__level": _level(along, cell)})
+    shapes = materialize(shapes, purpose="large-shapes")
+    size = F.lit(cell) * F.pow(F.lit(2.0), F.col("__level"))
+    edge = shapes.select(
+        "__row", "__level", F.floor(F.col("__bbox.xmin") / size).alias("first"), (F.col("__bbox.xmax") + 1).alias("east"),
+        F.posexplode("__edges").alias("polygon", "edges"),
+    ).select("*", F.explode("edges").alias("e")).drop("edges")
+    low, high = F.least("e.y1", "e.y2"), F.greatest("e.y1", "e.y2")
+    edge = edge.select("*", F.explode(F.sequence(F.floor(low / size), F.floor(high / size))).alias("cy"))
+    columns = [F.floor(f("e.x1", "e.x2") / size) for f in (F.least, F.greatest)]
+    place = ["__row", "polygon", "cx", "cy"]
+    own = edge.select("*", F.explode(F.sequence(*columns)).alias("cx")).select(*place, "e")
+    # Ends of the part of each edge that lies in the row of cells, for all cells west of it.
+    ends = F.array(F.greatest(low, F.col("cy") * size), F.least(high, (F.col("cy") + 1) * size))
+    west = F.when(columns[0] > F.col("first"), F.sequence(F.col("first"), columns[0] - 1))
+    farther = edge.select("*", F.explode(west).alias("cx")).select(*place, "east", F.explode(ends).alias("y"))
+    # An end that two edges share changes nothing.
+    odd = farther.groupBy(*place, "east", "y").count().where("count % 2 = 1")
+    ys = odd.groupBy(*place, "east").agg(F.array_sort(F.collect_list("y")).alias("ys"))
+    upright = F.transform(
+        F.sequence(F.lit(0), F.size("ys") - 2, F.lit(2)),
+        lambda i: F.struct(F.col("east").alias("x1"), F.get("ys", i).alias("y1"), F.col("east").alias("x2"), F.get("ys", i + 1).alias("y2")),
+    )
+    needed = own.unionByName(ys.select(*place, F.explode(upright).alias("e")))
+    polygons = needed.groupBy(*place).agg(F.collect_list("e").alias("edges"))
+    cells = polygons.groupBy("__row", F.col("cx").alias("__cx"), F.col("cy").alias("__cy")).agg(F.collect_list("edges").alias("__edges"))
+    return cells.join(shapes.drop("__edges"), "__row").select(*_cols(keep), "__edges", "__bbox", "__level", "__cx", "__cy")
 
 
 def containment_pairs(
