@@ -14,10 +14,10 @@ from venuegrid.streaming import refresh
 
 
 def test_line_break_is_text_and_type_letters_are_no_number(spark):
-    df = spark.createDataFrame([("\n",), ("  ",), ("1.5d",), ("1.5",), ("2F",), ("1e3",)], "v string")
+    df = spark.createDataFrame([("\n",), ("  ",), ("1.5d",), ("1.5",), ("2F",), ("1e3",), ("0x1p3",)], "v string")
     rows = df.select(has_text("v"), plain_cast(F.col("v"), "double")).collect()
-    assert [r[0] for r in rows] == [True, False, True, True, True, True]
-    assert [r[1] for r in rows] == [None, None, None, 1.5, None, 1000.0]
+    assert [r[0] for r in rows] == [True, False, True, True, True, True, True]
+    assert [r[1] for r in rows] == [None, None, None, 1.5, None, 1000.0, None]
 
 
 @pytest.mark.parametrize(
@@ -29,8 +29,8 @@ def test_shape_numbers_and_empty_rings(spark, text, valid):
 
 
 def test_loose_numbers_keep_their_value(spark):
-    shape = spark.range(1).select(G.parse_area_wkt(F.lit("POLYGON ((.5 +1, 1. 0, -.5 0, .5 +1))"))).first()[0]
-    assert [tuple(v) for v in shape[0][0]] == [(0.5, 1.0), (1.0, 0.0), (-0.5, 0.0), (0.5, 1.0)]
+    shape = spark.range(1).select(G.parse_area_wkt(F.lit("POLYGON ((.5 +1, 1. 00, -.5 -007.50, 100 10, .5 +1))"))).first()[0]
+    assert [tuple(v) for v in shape[0][0]] == [(0.5, 1.0), (1.0, 0.0), (-0.5, -7.5), (100.0, 10.0), (0.5, 1.0)]
 
 
 def test_area_keeps_digits_far_from_the_origin(spark):

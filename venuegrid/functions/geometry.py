@@ -57,13 +57,14 @@ def _normalised_wkt(c: Column) -> Column:
     return F.regexp_replace(s, r" ?([(),]) ?", "$1")
 
 
-# A number that JSON does not take as written: '+1', '.5', '-.5' or '1.'.
-_LOOSE_NUMBER = r"[ (,]\+|[ (,]-?\.[0-9]|[0-9]\.[ ),eE]"
+# A number that JSON does not take as written: '+1', '.5', '-.5', '1.' or '01'.
+_LOOSE_NUMBER = r"[ (,]\+|[ (,]-?\.[0-9]|[0-9]\.[ ),eE]|[ (,]-?0[0-9]"
 
 
 def _json_numbers(body: Column) -> Column:
     """Write loose numbers of a WKT body in full."""
     body = F.regexp_replace(body, r"(?<=[ (,])\+", "")
+    body = F.regexp_replace(body, r"(?<=[ (,]|[ (,]-)0+(?=[0-9])", "")
     body = F.regexp_replace(body, r"(?<=[ (,]|[ (,]-)\.(?=[0-9])", "0.")
     return F.regexp_replace(body, r"(?<=[0-9])\.(?=[ ),eE])", "")
 

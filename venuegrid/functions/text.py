@@ -18,8 +18,9 @@ _BLANK_PATTERN = r"^\p{Zs}*\z"
 # information separators U+001C..U+001F, which Python also treats as space.
 _EDGE_SPACE_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
-# Type letters that number parsing would accept after the digits ("1.5d").
-_NUMBER_SUFFIX = r"[0-9.]\s*[dDfF]\s*\z"
+# What number parsing would accept beyond plain numbers: type letters after the
+# digits ("1.5d") and hexadecimal digits ("0x1p3").
+_PROGRAM_NUMBER = r"[xX]|[0-9.]\s*[dDfF]\s*\z"
 
 # Borough names keyed by the first character of a borough-block-lot number.
 BOROUGH_BY_DIGIT = {
@@ -74,8 +75,8 @@ def clean_text(c: Column | str) -> Column:
 
 
 def plain_cast(c: Column, type_name: str) -> Column:
-    """Number text as ``type_name``; NULL for anything else, a number with a type letter included."""
-    return F.when(~c.rlike(_NUMBER_SUFFIX), c.try_cast(type_name))
+    """Number text as ``type_name``; NULL for anything else, numbers as programs write them included."""
+    return F.when(~c.rlike(_PROGRAM_NUMBER), c.try_cast(type_name))
 
 
 def strict_cast(c: Column | str, type_name: str, label: str) -> Column:
