@@ -115,6 +115,9 @@ def test_article_text_without_surroundings(spark):
     rows = spark.createDataFrame([(page, "clash"), (None, ""), ("", ""), ("<p", "")], "html string, text string")
     assert sorted(r["text"] for r in html_text.extract(rows).collect())[-1] == "Head & line One two three four"
     assert [b.text for b in html_blocks.blocks("<ul><li>a<li>b</ul>c")] == ["a", "b", "c"]
+    for skipped in ("<svg/>", "<svg width='9' />", "<select>", "<svg>x</svg>", "<object>"):
+        assert " ".join(b.text for b in html_blocks.blocks(f"<p>a {skipped} b</p><p>c")) == "a b c"
+    assert [b.text for b in html_blocks.blocks("<p>a<script>b</p><p>c")] == ["a"]
 
 
 def test_quality_votes_separate_noise(spark, no_docs):
@@ -187,6 +190,11 @@ def test_archives_round_trip(spark, tmp_path):
     assert sum(r["payload_digest"] == b32encode(same).decode() for r in found) == 3
     assert "WARC/1.1\r\n\r\né".encode() in {bytes(r["payload"]) for r in found}
     assert all(r["request"] and r["metadata"]["content"].startswith("key: ") for r in found)
+    other = tmp_path / "CRAWLS"
+    other.mkdir()
+    for i, part in enumerate((tmp_path / "w").glob("part-*")):
+        (other / f"CRAWL{i}.WARC").write_bytes(part.read_bytes())
+    assert warc.read_archives(spark, f"file://{other}").where("type in ('response', 'revisit')").count() == 5
 
 
 def test_leaks_are_found_in_long_texts(spark, docs, no_docs):

@@ -20,6 +20,10 @@ NAME_WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content is not page text.
 SKIPPED = frozenset("script style noscript template title iframe textarea svg math object select".split())
+#: Those of them that run to the end of the page if nothing closes them.
+RAW = frozenset("script style noscript title iframe textarea".split())
+#: Those that a slash before the bracket closes at once.
+FOREIGN = frozenset(("svg", "math"))
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stay within a block.
@@ -89,9 +93,10 @@ def blocks(html: str, known: frozenset[str] | None = None) -> list[Block]:
         flush()
         in_link = 0
         if tag in SKIPPED:
-            if not closing:
+            closed = tag in FOREIGN and (m[3] or m[6] or "").endswith("/")
+            if not closing and not closed:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = end.end() if end else len(html) if tag in RAW else at
             continue
         if closing:
             if any(s[0] == tag for s in stack):

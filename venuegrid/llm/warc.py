@@ -162,7 +162,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 if held:
                     yield batch(held)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*[!_SUCCESS]").load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(run, RECORDS)
 
 
