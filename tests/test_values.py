@@ -9,6 +9,7 @@ from venuegrid.functions.text import has_text, plain_cast
 from venuegrid.plans import pipeline
 from venuegrid.plans.build import Build
 from venuegrid.sources.raw import RawTables
+from venuegrid.sources.store import TableStore
 from venuegrid.streaming import jobs as stream_jobs
 from venuegrid.streaming import refresh
 
@@ -46,7 +47,7 @@ def test_finished_rebuild_takes_new_input(spark, odd_dir, tmp_path):
     assert counts(raw.with_tables(corporations=some))["active_corporations"] == 3
     assert counts(raw)["active_corporations"] == raw.table("corporations").count()
     written = pipeline.export_venue_documents(spark, str(tmp_path / "t"), str(tmp_path / "docs"))
-    assert written == spark.read.parquet(str(tmp_path / "t" / "derived_buildings")).count()
+    assert written == TableStore(spark, str(tmp_path / "t")).read("derived_buildings").count()
 
 
 def test_stream_resumes_on_the_same_paths(spark, odd_dir, tmp_path):

@@ -1,67 +1,71 @@
-"""Venue documents in the single-array JSON export format.
+"""All venue documents as one JSON array file.
 
-The export format is one JSON array in Python's default JSON formatting:
-``", "`` and ``": "`` separators, non-ASCII escaped as ``\\uXXXX``, explicit
-``null`` and Python float rendering. ``render_documents`` formats each document
-that way on the executors (Arrow batches, one ``json.dumps`` per row), and
-``write_single_array`` writes them sorted, one framed document per line: the
-first starts with ``[``, the others with ``, `` and the last ends with ``]``.
-Read in part order with the line breaks removed, the lines are exactly the
-bytes of the single-array file; no task ever holds the whole array.
+The file has Python's default JSON formatting: ``", "`` and ``": "`` separators,
+non-ASCII as ``\\uXXXX``, explicit ``null`` and Python float rendering. Documents are
+rendered and sorted in parallel and written as ordered parts, which are then joined
+into the one file piece by piece, so that no task or process ever holds the array.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuegrid.operators.venues import VENUE_DOCUMENT_COLUMNS
-from venuegrid.session import materialize
+from venuegrid.session import materialize, new_run_folder
+
+SEPARATOR = ", "
 
 
 def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs = batch.select(list(VENUE_DOCUMENT_COLUMNS)).to_pylist()
-        text = [json.dumps(d) for d in docs]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("__key"), pa.array(text, pa.string())], names=["__key", "json"]
-        )
+        text = pa.array([json.dumps(d) for d in batch.to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("bin"), text], names=["bin", "json"])
 
 
 def render_documents(documents: DataFrame) -> DataFrame:
-    """(sort key, json) per document, stored once so that keys stay fixed.
-
-    The key is the document's compact JSON plus a row number, so equal
-    documents (repeated footprint rows) still have distinct keys.
-    """
-    keyed = documents.withColumn(
-        "__key",
-        F.concat(
-            F.to_json(F.struct(*VENUE_DOCUMENT_COLUMNS)), F.lit("#"),
-            F.lpad(F.monotonically_increasing_id().cast("string"), 20, "0"),
-        ),
-    )
-    return materialize(keyed.mapInArrow(_render, "__key string, json string"), purpose="export")
+    """(bin, json, digest) per document, stored once. Sorting by bin and digest puts them in file order."""
+    rendered = documents.mapInArrow(_render, "bin string, json string")
+    return materialize(rendered.withColumn("digest", F.xxhash64("json")), purpose="export")
 
 
-def write_single_array(rendered: DataFrame, path: str) -> None:
-    """Write the framed documents in key order as text lines under ``path``.
+def write_single_array(rendered: DataFrame, path: str) -> int:
+    """Write the rendered documents as one JSON array file at ``path``; return its size in bytes.
 
-    The globally first document gets the opening bracket and the last the
-    closing one, found with scalar subqueries rather than on the driver.
+    The file appears when it is complete. An existing file is never replaced: the
+    call fails instead.
     """
-    first = rendered.agg(F.min("__key")).scalar()
-    last = rendered.agg(F.max("__key")).scalar()
-    framed = rendered.select(
-        "__key",
-        F.concat(
-            F.when(F.col("__key") == first, F.lit("[")).otherwise(F.lit(", ")),
-            F.col("json"),
-            F.when(F.col("__key") == last, F.lit("]")).otherwise(F.lit("")),
-        ).alias("value"),
-    )
-    framed.orderBy("__key").select("value").write.mode("overwrite").text(path)
+    spark = rendered.sparkSession
+    parts = new_run_folder(spark, "export_parts")
+    rendered.orderBy("bin", "digest").select("json").write.option("lineSep", SEPARATOR).text(parts)
+
+    hadoop = spark._jvm.org.apache.hadoop
+    settings = spark._jsc.hadoopConfiguration()
+    target, source = hadoop.fs.Path(path), hadoop.fs.Path(parts)
+    there, here = target.getFileSystem(settings), source.getFileSystem(settings)
+    if there.exists(target):
+        raise FileExistsError(path)
+    # Spark numbers the parts in sort order.
+    files = [f for f in here.listStatus(source) if f.getPath().getName().startswith("part-") and f.getLen()]
+    files.sort(key=lambda f: int(f.getPath().getName().split("-")[1]))
+    unfinished = target.suffix(f".{uuid.uuid4().hex}.part")
+    out = there.create(unfinished, False)
+    try:
+        out.write(b"[")
+        for f in files:
+            size = f.getLen() - (len(SEPARATOR) if f is files[-1] else 0)
+            read = here.open(f.getPath())
+            try:
+                spark._jvm.org.apache.commons.io.IOUtils.copyLarge(read, out, 0, size)
+            finally:
+                read.close()
+        out.write(b"]")
+    finally:
+        out.close()
+    if not there.rename(unfinished, target):
+        raise FileExistsError(path)
+    return there.getFileStatus(target).getLen()

@@ -22,6 +22,7 @@ from venuegrid.plans import diagnostics as D
 from venuegrid.plans import entities as E
 from venuegrid.plans import reports as RP
 from venuegrid.plans.build import Build
+from venuegrid.plans.export import render_documents, write_single_array
 from venuegrid.plans.osm import element_triage
 from venuegrid.plans.pipeline import export_venue_documents
 from venuegrid.plans.pipeline import rebuild_all_tables as _rebuild
@@ -364,12 +365,7 @@ def rebuild_all_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def venue_export_single_array(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the venue documents in the single-array export format.
-
-    Returns the written lines (one framed document each) read back in order.
-    """
-    from venuegrid.plans.export import render_documents, write_single_array
-
-    path = new_run_folder(spark, "venue_export")
-    write_single_array(render_documents(_b(spark, raw_dir).venue_documents), path)
-    return spark.read.text(path)
+    """Write the venue documents as one JSON array file under the shared root; its elements in file order."""
+    rendered = render_documents(_b(spark, raw_dir).venue_documents)
+    write_single_array(rendered, f"{new_run_folder(spark, 'venue_export')}/venues.json")
+    return rendered.orderBy("bin", "digest").select("json")

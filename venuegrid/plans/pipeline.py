@@ -1,130 +1,131 @@
 """Full rebuild: every stored table from the raw inputs, in dependency order.
 
-Each table is written to ``<root>/<table>`` in full (overwrite), then read back
-by the tables that depend on it, so lineage is cut at every stored table and a
-lost executor only recomputes the current step. A manifest records finished
-tables: a run that stopped part-way resumes after them, while a finished run
-starts afresh and replaces every table, so new input always arrives and nothing
-is ever appended twice.
+Each table is written in full beside the old one and replaces it once complete, with its
+counts taken during the write. Tables that depend on it read the stored one, so a lost
+executor only recomputes the current step. A run that stopped part-way goes on with the
+tables that are missing or whose raw files have changed since; after a finished run all
+tables are built afresh.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuegrid.operators import venues as V
 from venuegrid.plans import buildings as BLD
 from venuegrid.plans import businesses as B
 from venuegrid.plans import loads as L
 from venuegrid.plans.osm import load_osm_businesses
-from venuegrid.sources.files import read_table, write_documents, write_table
+from venuegrid.sources.files import write_documents
 from venuegrid.sources.raw import RawTables, spread
+from venuegrid.sources.store import TableStore
 
-# Stored tables in build order: name -> (tables it reads, builder).
-TABLE_ORDER = (
-    "building_footprints",
-    "landmarks",
-    "sbs_certified_businesses",
-    "issued_licenses",
-    "retail_food_stores",
-    "active_corporations",
-    "osm_businesses",
-    "building_footprints_centroids",
-    "landmark_centroids",
-    "derived_businesses",
-    "derived_buildings",
-)
-
-
-# Building and business pairs, stored once for the buildings and the document export.
 PAIRS = "building_business_pairs"
-
-
-def _builders(
-    raw: RawTables, stored: Callable[[str], DataFrame], root: str
-) -> dict[str, Callable[[], DataFrame]]:
-    def pairs() -> DataFrame:
-        found = BLD.building_business_pairs(stored("building_footprints"), stored("derived_businesses"))
-        write_table(found, f"{root}/{PAIRS}")
-        return stored(PAIRS)
-
-    return {
-        "building_footprints": lambda: L.load_building_footprints(spread(raw.table("footprints"))),
-        "landmarks": lambda: L.load_landmarks(raw.table("landmark_buildings")),
-        "sbs_certified_businesses": lambda: L.load_certified_businesses(raw.table("certified_vendors")),
-        "issued_licenses": lambda: L.load_issued_licenses(raw.table("license_records")),
-        "retail_food_stores": lambda: L.load_retail_food_stores(raw.table("food_stores")),
-        "active_corporations": lambda: L.load_active_corporations(raw.table("corporations")),
-        "osm_businesses": lambda: load_osm_businesses(raw.table("osm_elements")),
-        "building_footprints_centroids": lambda: L.building_centroids(stored("building_footprints")),
-        "landmark_centroids": lambda: L.landmark_centroids(stored("landmarks")),
-        "derived_businesses": lambda: B.derived_businesses(
-            stored("osm_businesses"), stored("issued_licenses"), stored("retail_food_stores"),
-            stored("sbs_certified_businesses"), L.load_boundary(raw.table("boundary_features")),
+"""Building and business pairs, stored once for the buildings and the document export."""
+
+_BUSINESS_INPUTS = ("osm_elements", "license_records", "food_stores", "certified_vendors", "boundary_features")
+_GEOCODED = {"geocoded": "count(geometry)"}
+
+
+class Step(NamedTuple):
+    """How a stored table is made."""
+
+    inputs: tuple[str, ...]
+    """All raw tables it comes from, also through other stored tables."""
+    build: Callable[[RawTables, TableStore], DataFrame]
+    counts: dict[str, str] = {}
+    """What is counted besides its rows."""
+
+
+#: All stored tables; each comes after those it reads.
+STEPS = {
+    "building_footprints": Step(
+        ("footprints",), lambda raw, stored: L.load_building_footprints(spread(raw.table("footprints")))
+    ),
+    "landmarks": Step(("landmark_buildings",), lambda raw, stored: L.load_landmarks(raw.table("landmark_buildings"))),
+    "sbs_certified_businesses": Step(
+        ("certified_vendors",), lambda raw, stored: L.load_certified_businesses(raw.table("certified_vendors")), _GEOCODED
+    ),
+    "issued_licenses": Step(
+        ("license_records",), lambda raw, stored: L.load_issued_licenses(raw.table("license_records")),
+        _GEOCODED | {"active": "count_if(license_status = 'Active')"},
+    ),
+    "retail_food_stores": Step(
+        ("food_stores",), lambda raw, stored: L.load_retail_food_stores(raw.table("food_stores")), _GEOCODED
+    ),
+    "active_corporations": Step(
+        ("corporations",), lambda raw, stored: L.load_active_corporations(raw.table("corporations"))
+    ),
+    "osm_businesses": Step(
+        ("osm_elements",), lambda raw, stored: load_osm_businesses(raw.table("osm_elements")), {"named": "count(name)"}
+    ),
+    "building_footprints_centroids": Step(
+        ("footprints",), lambda raw, stored: L.building_centroids(stored.read("building_footprints")),
+        {"with_centroid": "count(centroid)"},
+    ),
+    "landmark_centroids": Step(
+        ("landmark_buildings",), lambda raw, stored: L.landmark_centroids(stored.read("landmarks")),
+        {"with_centroid": "count(centroid)"},
+    ),
+    "derived_businesses": Step(
+        _BUSINESS_INPUTS,
+        lambda raw, stored: B.derived_businesses(
+            stored.read("osm_businesses"), stored.read("issued_licenses"), stored.read("retail_food_stores"),
+            stored.read("sbs_certified_businesses"), L.load_boundary(raw.table("boundary_features")),
         ),
-        "derived_buildings": lambda: BLD.derived_buildings(
-            stored("building_footprints"), stored("landmarks"), stored("sbs_certified_businesses"), pairs(),
+        _GEOCODED | {"tiered": "count(fit_category)"},
+    ),
+    PAIRS: Step(
+        ("footprints", *_BUSINESS_INPUTS),
+        lambda raw, stored: BLD.building_business_pairs(stored.read("building_footprints"), stored.read("derived_businesses")),
+    ),
+    "derived_buildings": Step(
+        ("footprints", "landmark_buildings", *_BUSINESS_INPUTS),
+        lambda raw, stored: BLD.derived_buildings(
+            stored.read("building_footprints"), stored.read("landmarks"), stored.read("sbs_certified_businesses"), stored.read(PAIRS)
         ),
-    }
-
+        {"with_landmark": "count_if(is_landmark)", "with_certified": "count_if(has_sbs_business)"},
+    ),
+}
 
-def _manifest_path(root: str) -> str:
-    return f"{root}/_manifest"
 
-
-def _finished(spark: SparkSession, root: str) -> dict[str, int]:
-    """Row counts of tables a previous run into ``root`` completed."""
-    try:
-        rows = spark.read.text(_manifest_path(root)).collect()
-    except Exception:
-        return {}
-    done = {}
-    for r in rows:
-        entry = json.loads(r.value)
-        done[entry["table"]] = entry["rows"]
-    return done
+def store_table(spark: SparkSession, raw: RawTables, root: str, name: str, run: str = "") -> dict[str, int]:
+    """Build one table from the raw tables and the stored ones, replace it under ``root`` and return its counts."""
+    step, stored = STEPS[name], TableStore(spark, root)
+    # The files are listed first: a change during the build then shows as a change.
+    version = raw.version(*step.inputs)
+    return stored.replace(name, step.build(raw, stored), run, version, step.counts)
 
 
 def rebuild_all_tables(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     """Build every stored table under ``root``; return (table_name, row_count).
 
-    Tables that an unfinished run into the same ``root`` completed are kept. All
-    others are built in order, each replaced in full and recorded once done.
+    If the last run into ``root`` did not finish, its tables are kept as long as the
+    files they came from are the same. Tables from frames in memory are always built again.
     """
-
-    def stored(name: str) -> DataFrame:
-        return read_table(spark, f"{root}/{name}")
-
-    builders = _builders(raw, stored, root)
-    done = _finished(spark, root)
-    if all(name in done for name in TABLE_ORDER):
-        done = {}
-    for name in TABLE_ORDER:
-        if name in done:
-            continue
-        write_table(builders[name](), f"{root}/{name}")
-        done[name] = stored(name).count()
-        lines = [json.dumps({"table": t, "rows": n}) for t, n in done.items()]
-        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(_manifest_path(root))
-    counts = [
-        stored(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        for name in TABLE_ORDER
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    log = [r for r in TableStore(spark, root).log() if r.run]
+    run = log[-1].run if log else ""
+    done = {r.name: r for r in log if r.run == run}
+    if not run or done.keys() == STEPS.keys():
+        run, done = uuid.uuid4().hex, {}
+    rows = {}
+    for name, step in STEPS.items():
+        kept = done.get(name)
+        if kept and kept.inputs and kept.inputs == raw.version(*step.inputs):
+            rows[name] = kept.counts["rows"]
+        else:
+            rows[name] = store_table(spark, raw, root, name, run)["rows"]
+    del rows[PAIRS]
+    return spark.createDataFrame(list(rows.items()), "table_name string, row_count long")
 
 
 def export_venue_documents(spark: SparkSession, root: str, out_path: str) -> int:
     """Separate export step: venue documents from the stored tables as JSON Lines."""
-    buildings = read_table(spark, f"{root}/derived_buildings")
-    docs = V.venue_documents(buildings, V.venue_summary(read_table(spark, f"{root}/{PAIRS}")))
+    stored = TableStore(spark, root)
+    docs = V.venue_documents(stored.read("derived_buildings"), V.venue_summary(stored.read(PAIRS)))
     write_documents(docs, out_path)
     return spark.read.text(out_path).count()

@@ -3,8 +3,7 @@
 * headered CSV with every field read as text
 * GeoJSON feature collections (the travel-time boundary)
 * saved map-element responses (``{"elements": [...]}`` JSON documents or JSON Lines)
-* Parquet tables, replaced in full on every build
-* venue documents as JSON Lines, or as one JSON array for small exports
+* venue documents as JSON Lines
 """
 
 from __future__ import annotations
@@ -124,15 +123,6 @@ def read_json_rows(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` in full."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_documents(df: DataFrame, path: str) -> None:
     """Write documents as JSON Lines, keeping NULL fields as explicit nulls."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The raw sources of the pipeline, by table name.
 RAW_TABLE_NAMES = (
@@ -39,6 +40,18 @@ class RawTables:
             raise KeyError(f"no raw table {name!r}")
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
+    def version(self, *names: str) -> str | None:
+        """Changes whenever a file of these tables does; None if one of them is no table of files.
+
+        Only the list of files is read, not what they hold.
+        """
+        if self.root is None or any(n in self.overrides for n in names):
+            return None
+        paths = [f"{self.root.rstrip('/')}/{n}.parquet" for n in names]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.format_string("%d files, %x", F.count("*"), digest)).head()[0]
+
     def with_tables(self, **frames: DataFrame) -> "RawTables":
         return RawTables(self.spark, self.root, {**self.overrides, **frames})
 
