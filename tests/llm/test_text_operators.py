@@ -205,6 +205,26 @@ def test_leaks_are_found_in_long_texts(spark, docs, no_docs):
     assert benchmark_leaks.find_leaks(docs, no_docs.withColumnRenamed("doc_id", "item_id")).where("size(leaks) > 0").count() == 0
 
 
+def test_short_and_long_items_are_always_found():
+    text = words(3, 4000).split()
+    cuts = [(at, n) for n in (5, 6, 7, 12, 20, 21, 60, 300) for at in range(7 * n % 11, 3600, 97)]
+    index = benchmark_leaks.ItemIndex(cuts, pa.array([" ".join(text[at : at + n]) for at, n in cuts]))
+    near = " ".join(text[:2000]), None, "", " ".join(text[2000:]), words(4, 900)
+    found = index.contained(pa.array(near))
+    sets = lambda part: {" ".join(part[i : i + 5]) for i in range(len(part) - 4)}
+    for places, own in zip(found, near, strict=True):
+        held = sets((own or "").split())
+        share = {c: len(sets(text[c[0] : sum(c)]) & held) / len(sets(text[c[0] : sum(c)])) for c in cuts}
+        assert {k for k, _ in places} == {c for c, x in share.items() if x >= 0.8}
+
+
+def test_language_of_long_texts_only_is_learned(spark):
+    texts = [(1, words(1, 9000, "abcde"), "aa"), (2, words(2, 9000, "vwxyz"), "zz"), (3, words(3, 40, "vwxyz"), None), (4, words(4, 40, "abcde"), None)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string, lang string")
+    found = language.identify(docs, language.fit(docs.where("lang is not null")))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "aa", 2: "zz", 3: "zz", 4: "aa"}
+
+
 def test_streams_join_words_with_one_space():
     data, bounds = language_model.streams(pa.array(["  A  b\n", None, "", "c"]))
     assert data.tobytes() == b"\na b\n" + b"\n\n" * 2 + b"\nc\n" and bounds.tolist() == [0, 5, 7, 9, 12]

@@ -5,7 +5,8 @@ match. Items are partitioned by size; for each partition a document is seen
 through sliding windows somewhat longer than its items, whose MinHash values are
 minima over small blocks of shingles, computed once for all partitions. A window
 that shares a minimum with an item makes it a candidate, and the item's exact
-shingle containment in the document decides.
+shingle containment in the document decides. The shortest items keep all their
+hashes instead of minima, so none of them is missed.
 """
 
 from __future__ import annotations
@@ -40,9 +41,17 @@ class ItemIndex:
         self.sets = [sets[i] for i in held]
         sizes = np.array([len(s) for s in self.sets])
         part = np.ceil(np.log2(np.maximum(sizes, BLOCK))).astype(int) if len(sizes) else sizes
+        short = np.flatnonzero(sizes <= BLOCK)
+        part[short] = 0
+        #: All shingles of the items that have no more than a block of them, sorted, each with its item.
+        self.short = np.concatenate([*[self.sets[i] for i in short], np.zeros(0, np.uint64)])
+        order = np.argsort(self.short, kind="stable")
+        self.short, self.short_items = self.short[order], np.repeat(short, sizes[short])[order]
+        self.short_marks = np.zeros(1 << 20, dtype=bool)
+        self.short_marks[self.short & np.uint64(0xFFFFF)] = True
         #: For each partition: blocks per window, and by hash function the sorted minima with their items.
         self.partitions = []
-        for p in np.unique(part):
+        for p in np.unique(part[part > 0]):
             items = np.flatnonzero(part == p)
             minima = np.array([[(self.sets[i] * f).min() for i in items] for f in _FACTORS])
             order = np.argsort(minima, axis=1, kind="stable")
@@ -57,10 +66,17 @@ class ItemIndex:
         for k in range(WIDTH):
             joined = mix(joined + words[k : k + len(joined)] * np.uint64(0x9E3779B97F4A7C15 + 2 * k))
         sizes = np.maximum(np.diff(first) - WIDTH + 1, 0)
+        found: dict[int, set[int]] = {}
+        hits = np.flatnonzero(self.short_marks[joined & np.uint64(0xFFFFF)])
+        text = np.searchsorted(first, hits, side="right") - 1
+        whole = hits < (first[:-1] + sizes)[text]
+        hits, text = hits[whole], text[whole]
+        low, high = (np.searchsorted(self.short, joined[hits], side=side) for side in ("left", "right"))
+        for i, a, b in np.unique(np.stack([text, low, high], axis=1)[high > low], axis=0).tolist():
+            found.setdefault(i, set()).update(self.short_items[a:b].tolist())
         counts = -(-sizes // BLOCK)
         owner = np.repeat(np.arange(len(sizes)), counts)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        found: dict[int, set[int]] = {}
         if not len(owner):
             return found
         starts = first[owner] + place * BLOCK

@@ -18,8 +18,8 @@ from venuegrid.llm.textarrays import text_bytes, windows
 
 SAMPLE_TEXTS = 40
 """Texts taken per language."""
-SAMPLE_TEXT_CHARS = 20_000
-"""Texts longer than this are not taken as samples."""
+SAMPLE_TEXT_CHARS = 2_000
+"""Characters taken from each of them, from any place in a longer one."""
 SAMPLE_BYTES = 20_000
 """Bytes of text that an automaton holds per language."""
 WINDOW = 256
@@ -114,9 +114,9 @@ class CrossParser:
 
 def fit(df: DataFrame, text: str = "text", language: str = "lang") -> CrossParser:
     """Build the automata from an even sample of the distinct labelled texts."""
-    rows = df.select(F.col(language).alias("language"), F.col(text).alias("sample_text")).where(
-        F.col("sample_text").rlike(r"\p{L}") & (F.length("sample_text") <= SAMPLE_TEXT_CHARS)
-    )
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - SAMPLE_TEXT_CHARS, F.lit(0)) + 1).cast("int") + 1
+    stretch = F.substring(F.col(text), start, F.lit(SAMPLE_TEXT_CHARS))
+    rows = df.select(F.col(language).alias("language"), stretch.alias("sample_text")).where(F.col("sample_text").rlike(r"\p{L}"))
     keys = smallest_hashes(rows, "language", "sample_text", SAMPLE_TEXTS)
     sample = (
         rows.withColumn("sample_key", F.xxhash64("sample_text"))
