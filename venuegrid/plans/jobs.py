@@ -20,7 +20,9 @@ from venuegrid.plans import buildings as BLD
 from venuegrid.plans import businesses as B
 from venuegrid.plans import diagnostics as D
 from venuegrid.plans import entities as E
+from venuegrid.plans import recovery as RC
 from venuegrid.plans import reports as RP
+from venuegrid.plans import sites as ST
 from venuegrid.plans.build import Build
 from venuegrid.plans.export import render_documents, write_single_array
 from venuegrid.plans.osm import element_triage
@@ -172,6 +174,25 @@ def business_legal_entities(spark: SparkSession, raw_dir: str) -> DataFrame:
     return E.business_legal_entities(b.unified_business_sources, b.active_corporations)
 
 
+def place_unlocated_businesses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    b = _b(spark, raw_dir)
+    return RC.place_unlocated_businesses(b.unified_business_sources, b.building_footprints)
+
+
+def tier_registered_businesses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    b = _b(spark, raw_dir)
+    return RC.tier_registered_businesses(b.unified_business_sources, b.boundary)
+
+
+def nearby_venues(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ST.nearby_venues(_b(spark, raw_dir).derived_buildings)
+
+
+def exhibition_site_selection(spark: SparkSession, raw_dir: str) -> DataFrame:
+    b = _b(spark, raw_dir)
+    return ST.exhibition_sites(b.derived_buildings, b.derived_businesses)
+
+
 def venue_business_lists(spark: SparkSession, raw_dir: str) -> DataFrame:
     return V.venue_business_lists(_b(spark, raw_dir).building_business_pairs)
 
