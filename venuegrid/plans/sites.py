@@ -29,19 +29,18 @@ def exhibition_sites(buildings: DataFrame, businesses: DataFrame, sites: int = S
     """
     place = F.min(F.struct("objectid", "centroid"))["centroid"]
     centres = buildings.where("centroid is not null").groupBy("bin").agg(place.alias("c")).select("bin", "c.x", "c.y")
-    centres = materialize(centres, purpose="sites")
     places = businesses.select("source", "source_id", "geometry.x", "geometry.y").distinct()
     # Businesses at one place are reached together.
     places = places.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n")).withColumn("place", F.struct("x", "y"))
-    left = materialize(within_distance(centres, places, metres).select("bin", "place", "n"), purpose="reach")
+    reach = materialize(within_distance(centres, places, metres), purpose="reach")
     chosen, total = [], 0
     while len(chosen) < sites:
-        best = left.groupBy("bin").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "bin").limit(1).join(centres, "bin").head()
+        reached = reach.where(F.col("bin").isin([c[1] for c in chosen])).select("place").distinct()
+        left = reach.join(reached, "place", "left_anti") if chosen else reach
+        best = left.groupBy("bin", "x", "y").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "bin").head()
         if best is None:
             break
         total += best.n
         chosen.append((len(chosen) + 1, best.bin, best.y, best.x, best.n, total))
-        reached = left.where(F.col("bin") == best.bin).select("place")
-        left = materialize(left.join(reached, "place", "left_anti"), purpose="reach")
     schema = "pick int, bin string, latitude double, longitude double, new_businesses long, total_businesses long"
     return buildings.sparkSession.createDataFrame(chosen, schema)
