@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, with nulls, empty texts, ties, repeated rows and clashing column names."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -97,16 +98,48 @@ def test_following_row_wraps_around(spark):
     assert {r["id"]: r["n"] for r in merkle.with_following(df, "id", "v", "n").collect()} == want
 
 
-def test_model_is_a_distribution_and_base_counts_words(docs, no_docs):
-    model = language_model.fit(docs)
-    chances = 10.0 ** model.costs.reshape(-1, model.width).astype(float)
-    assert abs(chances.sum(axis=1) - 1).max() < 0.02
-    rows = language_model.score(docs, docs).collect()
-    empty = [r for r in rows if r["doc_id"] in (60, 61)]
-    assert len(rows) == docs.count() and {r["n_tokens"] for r in empty} == {1}
-    assert all(r["n_known"] == r["n_tokens"] for r in rows)
-    assert language_model.score(no_docs, docs).count() == 0
-    assert all(r["score"] < 0 and r["n_known"] == 0 for r in language_model.score(docs, no_docs).collect())
+def brute_force_score(text: str, corpus: list[str], order: int) -> float:
+    """Prediction by partial matching over plain dictionaries."""
+    stream = lambda t: b"\n" + " ".join(re.findall(r"[^\x20\x09-\x0D]+", t or "")).encode().lower() + b"\n"
+    counts = {}
+    for t in map(stream, corpus):
+        for i in range(1, len(t)):
+            for k in range(min(i, order) + 1):
+                after = counts.setdefault(t[i - k : i], {})
+                after[t[i]] = after.get(t[i], 0) + 1
+
+    def chance(context: bytes, byte: int) -> float:
+        shorter = (lambda b: chance(context[1:], b)) if context else lambda b: 1 / 256
+        after = counts.get(context)
+        if not after:
+            return shorter(byte)
+        total = sum(after.values())
+        if byte in after:
+            return (after[byte] - 0.5) / total
+        return len(after) / (2 * total) * shorter(byte) / (1 - sum(map(shorter, after)))
+
+    t = stream(text)
+    return sum(math.log10(chance(t[max(0, i - order) : i], t[i])) for i in range(1, len(t)))
+
+
+def test_scores_equal_brute_force_however_much_is_shipped(spark, no_docs):
+    """Made-up words of three scripts, so that most bytes are rare."""
+    texts = [words(i, 12) for i in range(9)] + [words(i, 9, "привет") for i in range(3)] + [words(1, 9, "数据文本"), None, "", "A a", "A a"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    train = rows.where("doc_id % 3 > 0")
+    corpus = [t for i, t in enumerate(texts) if i % 3]
+    want = {i: brute_force_score(t, corpus, language_model.ORDER) for i, t in enumerate(texts)}
+    known = [w for t in corpus for w in [*(t or "").lower().split(), None]]
+    for shipped in (0, 300, 1 << 20):
+        found = language_model.score(rows, train, shipped_runs=shipped, shipped_words=shipped // 10).collect()
+        assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(want, rel=1e-4)
+        for r in found:
+            tokens = [*(r["text"] or "").lower().split(), None]
+            base = sum(math.log10((known.count(w) + 0.5) / (len(known) + 0.5 * (len(set(known)) + 1))) for w in tokens)
+            assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in known for w in tokens), len(known))
+            assert r["base_score"] == pytest.approx(base)
+    assert language_model.score(no_docs, train).count() == 0
+    assert all(r["score"] < 0 and r["n_known"] == 0 for r in language_model.score(rows, no_docs).collect())
 
 
 def test_article_text_without_surroundings(spark):

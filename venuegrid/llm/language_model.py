@@ -3,20 +3,24 @@
 Texts are read as word sequences: A-Z lower-cased, one space between words and
 an end mark. The corpus gives the counts of every byte after every context of
 up to ``ORDER`` bytes. A byte unseen in the longest known context escapes to the
-next shorter one, where the symbols already ruled out are excluded. With the
-model trained beforehand, each context is one row of log-probabilities, so
-scoring looks up one number per byte.
+next shorter one, where the symbols already ruled out are excluded.
 
-The baseline is the smoothed unigram model of the same words. Counts of all
-words stay distributed; only the most frequent ones, of bounded number, are
-shipped to the tasks, and the rest are joined.
+A byte that follows a context also follows the context's shorter end, so what an
+escape excludes needs only the counts one step shorter. One join thus turns the
+counts into the cost of every byte seen in a context and of leaving that context.
+
+The baseline is the smoothed unigram model of the same words. Words and contexts
+are treated alike: counts of all of them stay distributed, only the most frequent
+ones, of bounded number, are shipped to the tasks, and the rest are joined. How
+many are shipped doesn't change a score.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuegrid.llm.frames import remainder, table, with_arrow_columns
@@ -24,11 +28,9 @@ from venuegrid.llm.textarrays import _LOWER, _SPACE, lists, slices, text_bytes,
 from venuegrid.session import materialize
 
 ORDER = 5
-"""Bytes of context."""
-WIDTH = 64
-"""Columns of the model's tables: the most frequent bytes, and one for all others."""
-MAX_CONTEXTS = 400_000
-"""The model keeps the most frequent contexts up to this number; rarer ones are served by their shorter ends."""
+"""Bytes of context, 6 at most."""
+MAX_SHIPPED_RUNS = 1 << 21
+"""Every task holds the costs of the most frequent contexts, up to this number of seen bytes in all."""
 MAX_SHIPPED_WORDS = 1 << 17
 """Words whose counts every task holds."""
 
@@ -58,40 +60,69 @@ def streams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, new
 
 
-def gram_counts(df: DataFrame, text: str, order: int = ORDER) -> DataFrame:
-    """Rows of (``size``, ``gram``, ``n``): how often each run of up to ``order`` + 1 bytes occurs within texts."""
+def runs(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the streams with up to ``order`` bytes before it as one number (0 for edge marks), and where texts start."""
+    symbols, bounds = streams(texts)
+    wide = symbols.astype(np.int64)
+    age = np.arange(len(wide)) - np.repeat(bounds[:-1], np.diff(bounds))
+    found = wide.copy()
+    for k in range(1, order + 1):
+        found[k:] += np.where(age[k:] >= k, wide[:-k] << (8 * k), 0)
+    found[bounds[:-1]] = 0
+    return found, bounds
+
+
+def run_counts(df: DataFrame, text: str, order: int = ORDER) -> DataFrame:
+    """Rows of (``size``, ``run``, ``n``): how often each byte follows each context of ``size`` bytes within texts."""
 
     def count(batches):
         for batch in batches:
             for part in slices(batch, text):
-                symbols, bounds = streams(part.column(text))
-                wide = symbols.astype(np.int64)
-                age = np.arange(len(wide)) - np.repeat(bounds[:-1], np.diff(bounds))
-                code = wide.copy()
-                for k in range(1, order + 1):
-                    code[k:] += np.where(age[k:] >= k, wide[:-k] << (8 * k), 0)
-                grams, n = np.unique(code[age > 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
-
-    longest = df.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+                found, _ = runs(part.column(text), order)
+                kinds, n = np.unique(found[found > 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n)], names=["run", "n"])
+
+    longest = df.select(text).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     ends = F.array(*[
-        F.when(F.shiftright("gram", 8 * k) > 0, F.struct(F.lit(k).alias("size"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")))
+        F.when(F.shiftright("run", 8 * k) > 0, F.struct(F.lit(k).alias("size"), F.col("run").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("run")))
         for k in range(order + 1)
     ])
     return (
         longest.select("n", F.explode(ends).alias("end"))
         .where("end is not null")
-        .groupBy("end.size", "end.gram")
+        .groupBy("end.size", "end.run")
         .agg(F.sum("n").alias("n"))
     )
 
 
-def least_kept(df: DataFrame, n: str, most: int) -> int:
-    """The smallest power-of-two-step bound on ``n`` that at most ``most`` rows reach."""
+def context_costs(counts: DataFrame) -> DataFrame:
+    """One row per context: ``context`` (a run that ends in 0), ``total``, ``leave`` and ``seen``.
+
+    ``seen`` lists the bytes that follow the context, as ``run`` with its ``cost``,
+    the log10 of its probability. Any other byte costs ``leave`` plus its cost in
+    the next shorter context; below the empty context all bytes are equally likely.
+    """
+    context = F.col("run") - F.col("run").bitwiseAND(255)
+    total = F.sum("n").over(Window.partitionBy("context"))
+    shorter = F.col("run").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 8 * F.col("size")) - 1)
+    chances = counts.withColumns({"context": context, "shorter": shorter}).withColumn("total", total)
+    chances = chances.withColumn("chance", (F.col("n") - 0.5) / F.col("total"))
+    before = chances.select(F.col("run").alias("shorter"), F.col("chance").alias("before"))
+    excluded = F.sum(F.coalesce("before", F.lit(1 / 256)))
+    escape = F.count("*") / (2 * F.first("total"))
+    return chances.join(before, "shorter", "left").groupBy("context").agg(
+        F.first("total").alias("total"),
+        F.log10(escape / F.greatest(1 - excluded, F.lit(1e-9))).alias("leave"),
+        F.collect_list(F.struct("run", F.log10("chance").alias("cost"))).alias("seen"),
+    )
+
+
+def least_kept(df: DataFrame, n: str, most: int, size: Column | None = None) -> int:
+    """The smallest power-of-two-step bound on ``n`` that at most ``most`` rows reach, each counted as ``size``."""
     level = F.floor(F.log2(F.col(n)) * 8).alias("level")
     held = 0
     bound = 1
-    for r in sorted(df.groupBy(level).agg(F.count("*").alias("rows"), F.min(n).alias("least")).collect(), reverse=True):
+    for r in sorted(df.groupBy(level).agg(F.sum(F.lit(1) if size is None else size).alias("rows"), F.min(n).alias("least")).collect(), reverse=True):
         held += r["rows"]
         if held > most:
             break
@@ -102,82 +133,86 @@ def least_kept(df: DataFrame, n: str, most: int) -> int:
 
 
 class ByteModel:
-    """Log-probabilities (base 10) of the next byte after every kept context.
-
-    The most frequent bytes have a column each; the others share one, which is
-    split by how often each of them occurs at all.
+    """The costs of the shipped contexts, in one hash table by run; ``whole`` if no context is left out."""
+
+    def __init__(self, keys: np.ndarray, costs: np.ndarray, order: int = ORDER, whole: bool = True):
+        self.order, self.whole = order, whole
+        self.unseen = float(costs[keys == 0].sum()) - np.log10(256)
+        keys, costs = keys[keys != 0], costs[keys != 0]
+        bits = (2 * len(keys) + 1).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.keys, self.costs = np.zeros(1 << bits, dtype=np.int64), np.zeros(1 << bits, dtype=np.float32)
+        at, left = self._first_place(keys), np.arange(len(keys))
+        while len(left):
+            free = left[self.keys[at[left]] == 0]
+            self.keys[at[free]] = keys[free]
+            left = left[self.keys[at[left]] != keys[left]]
+            at[left] = (at[left] + 1) % len(self.keys)
+        self.costs[at] = costs
+
+    def _first_place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The cost of each run, NaN where the table has none."""
+        at = self._first_place(keys)
+        held = self.keys[at]
+        left = np.flatnonzero((held != keys) & (held != 0))
+        while len(left):
+            at[left] = (at[left] + 1) % len(self.keys)
+            held = self.keys[at[left]]
+            left = left[(held != keys[left]) & (held != 0)]
+        return np.where(self.keys[at] == keys, self.costs[at], np.float32(np.nan))
+
+    def measure(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each run by the shipped contexts, and the size of the longest of them (``order`` if none is lacking)."""
+        cost, known = np.zeros(len(found)), np.full(len(found), self.order, dtype=np.int64)
+        left = np.flatnonzero(found)
+        for k in range(self.order, -1, -1):
+            run = found[left] & ((1 << 8 * (k + 1)) - 1)
+            own = self.find(run)
+            unseen = np.isnan(own)
+            cost[left[~unseen]] += own[~unseen]
+            left, run = left[unseen], run[unseen]
+            if k:
+                reaches = run >> 8 * k > 0
+                left_context, place = self.find(run[reaches] & ~255), left[reaches]
+                lacking = np.isnan(left_context)
+                cost[place[~lacking]] += left_context[~lacking]
+                known[place[lacking]] = k - 1
+        cost[left] += self.unseen
+        return cost, known
+
+
+def fit(contexts: DataFrame, order: int = ORDER, most: int = MAX_SHIPPED_RUNS) -> tuple[ByteModel, DataFrame]:
+    """The model of the most frequent contexts, and the rows of all others."""
+    least = least_kept(contexts, "total", most, F.size("seen"))
+    shipped = (F.col("total") >= least) | (F.col("context") == 0)
+    found = contexts.where(shipped).select("context", "leave", "seen.run", "seen.cost").toArrow().combine_chunks()
+    flat = lambda one, many: np.concatenate([found.column(one).to_numpy(), pc.list_flatten(found.column(many)).to_numpy()])
+    return ByteModel(flat("context", "run"), flat("leave", "cost"), order, least == 1), contexts.where(~shipped)
+
+
+def rest_of_costs(asked: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
+    """What contexts that aren't shipped add to the score of each ``_row``.
+
+    ``asked`` has runs with the size of their longest shipped context above
+    their bytes, how often the row has them, and their cost by shipped contexts.
     """
-
-    def __init__(self, size: np.ndarray, gram: np.ndarray, n: np.ndarray, order: int = ORDER, width: int = WIDTH):
-        self.order, self.width = order, width
-        overall = np.bincount(gram[size == 0], weights=n[size == 0], minlength=256) + 0.5
-        ranked = np.argsort(-overall, kind="stable")
-        self.symbol = np.full(256, width - 1, dtype=np.int32)
-        self.symbol[ranked[: width - 1]] = np.arange(width - 1)
-        rare = ranked[width - 1 :]
-        self.split = np.zeros(256)
-        self.split[rare] = np.log10(overall[rare] / overall[rare].sum())
-
-        contexts = [np.unique(gram[size == k] >> 8) if k else np.zeros(1, np.int64) for k in range(order + 1)]
-        first = np.concatenate([[0], np.cumsum([len(c) for c in contexts])])
-        self.costs = np.zeros((first[-1], width), dtype=np.float16)
-        self.steps = np.zeros((first[-2], width), dtype=np.int32)
-        above = np.full((1, width), 1 / width, dtype=np.float32)
-
-        def find(k: int, code: np.ndarray) -> np.ndarray:
-            if not len(contexts[k]):
-                return np.full(code.shape, -1)
-            at = np.minimum(np.searchsorted(contexts[k], code), len(contexts[k]) - 1)
-            return np.where(contexts[k][at] == code, at, -1)
-
-        for k in range(order + 1):
-            own, rows = contexts[k], slice(first[k], first[k + 1])
-            parent = find(k - 1, own & ((1 << 8 * (k - 1)) - 1)) if k else np.zeros(1, np.int64)
-            chance = above[parent]
-            mine = size == k
-            cell, place = np.unique(find(k, gram[mine] >> 8) * width + self.symbol[gram[mine] & 255], return_inverse=True)
-            count = np.bincount(place, weights=n[mine], minlength=len(cell))
-            state, s = cell // width, cell % width
-            total = np.bincount(state, weights=count, minlength=len(own))
-            excluded = np.bincount(state, weights=chance[state, s], minlength=len(own))
-            escape = np.where(total > 0, np.bincount(state, minlength=len(own)) / np.maximum(2 * total, 1), 1.0)
-            chance *= (escape / np.maximum(1 - excluded, 1e-9))[:, None]
-            chance[state, s] = (count - 0.5) / total[state]
-            self.costs[rows] = np.log10(np.maximum(chance, 1e-30, out=chance))
-            if k < order:
-                for column, letter in enumerate([*ranked[: width - 1], 0]):
-                    longer = find(k + 1, (own << 8) | letter)
-                    shorter = self.steps[first[k - 1] + parent, column] if k else 0
-                    self.steps[rows, column] = np.where(longer < 0, shorter, longer + first[k + 1])
-            above = chance
-        self.steps, self.costs = self.steps.reshape(-1), self.costs.reshape(-1)
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of each text, end mark included."""
-        data, bounds = streams(texts)
-        symbols = self.symbol[data]
-        age = np.arange(len(data), dtype=np.int32) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.int32)
-        state = np.zeros(len(data), dtype=np.int32)
-        for back in range(min(self.order, len(data)), 0, -1):
-            after = self.steps[state[back:] * self.width + symbols[:-back]]
-            state[back:] = np.where(age[back:] >= back, after, 0)
-        costs = self.costs[state * self.width + symbols] + self.split[data]
-        costs[bounds[:-1]] = 0
-        return np.add.reduceat(costs, bounds[:-1]) if len(bounds) > 1 else np.zeros(0)
-
-
-def fit(df: DataFrame, text: str = "text", order: int = ORDER, max_contexts: int = MAX_CONTEXTS) -> ByteModel:
-    """Count the whole corpus and build the model of its most frequent contexts."""
-    grams = materialize(gram_counts(df, text, order), purpose="grams")
-    context = F.shiftright("gram", 8)
-    totals = grams.groupBy("size", context.alias("context")).agg(F.sum("n").alias("total"))
-    least = least_kept(totals, "total", max_contexts)
-    kept = totals.where((F.col("total") >= least) | (F.col("size") == 0)).drop("total")
-    rows = grams.withColumn("context", context).join(kept, ["size", "context"], "left_semi").select("size", "gram", "n")
-    found = rows.select(F.col("size").cast("byte"), "gram", "n").toArrow()
-    columns = [found.column(c).to_numpy() for c in found.column_names]
-    del found
-    return ByteModel(*columns, order)
+    ends = [
+        F.when(
+            (F.shiftright("run", 56) < k) & (F.shiftright(F.col("run").bitwiseAND((1 << 56) - 1), 8 * k) > 0),
+            F.struct(F.lit(k).alias("size"), F.col("run").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("end")),
+        )
+        for k in range(1, order + 1)
+    ]
+    wanted = asked.select("*", F.explode(F.array_compact(F.array(*ends))).alias("e"))
+    wanted = wanted.withColumn("context", F.col("e.end") - F.col("e.end").bitwiseAND(255))
+    own = F.get(F.filter("seen", lambda s: s["run"] == F.col("e.end")), 0)["cost"]
+    steps = F.array_sort(F.collect_list(F.struct("e.size", own.alias("own"), "leave")))
+    full = F.aggregate("steps", F.col("cost"), lambda shorter, s: F.coalesce(s["own"], shorter + s["leave"]))
+    found = wanted.join(contexts, "context").groupBy("_row", "run", "times", "cost").agg(steps.alias("steps"))
+    return found.groupBy("_row").agg(F.sum(F.col("times") * (full - F.col("cost"))).alias("_rest"))
 
 
 def word_counts(df: DataFrame, text: str) -> DataFrame:
@@ -194,7 +229,21 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
     return df.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score(df: DataFrame, train: DataFrame, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
+def _tally(values: np.ndarray, owner: np.ndarray, texts: int) -> list[tuple[np.ndarray, ...]]:
+    """The distinct values of each text, where each first stands, and how often it occurs."""
+    bounds = np.searchsorted(owner, np.arange(texts + 1))
+    found = [np.unique(values[a:b], return_index=True, return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return [(kinds, first + a, n) for (kinds, first, n), a in zip(found, bounds, strict=False)]
+
+
+def score(
+    df: DataFrame,
+    train: DataFrame,
+    text: str = "text",
+    drop: tuple[str, ...] = (),
+    shipped_runs: int = MAX_SHIPPED_RUNS,
+    shipped_words: int = MAX_SHIPPED_WORDS,
+) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to each row.
 
     Null and empty texts are scored as the end mark alone. An empty corpus
@@ -204,11 +253,11 @@ def score(df: DataFrame, train: DataFrame, text: str = "text", drop: tuple[str,
     counts = materialize(word_counts(train, text), purpose="words")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).head()
     scale = total["n"] + 0.5 * (total["kinds"] + 1)
-    least = least_kept(counts, "n", MAX_SHIPPED_WORDS)
+    least = least_kept(counts, "n", shipped_words)
     head = counts.where((F.col("n") >= least) | (F.col("word") == END_WORD)).orderBy("word").toArrow()
-    shared = spark.sparkContext.broadcast(
-        (fit(train, text), head.column("word").to_numpy(), head.column("n").to_numpy())
-    )
+    contexts = context_costs(materialize(run_counts(train, text), purpose="runs"))
+    model, rare_contexts = fit(materialize(contexts, purpose="contexts"), most=shipped_runs)
+    shared = spark.sparkContext.broadcast((model, head.column("word").to_numpy(), head.column("n").to_numpy()))
 
     def measure(texts: pa.Array):
         model, common, n = shared.value
@@ -221,40 +270,50 @@ def score(df: DataFrame, train: DataFrame, text: str = "text", drop: tuple[str,
         logs = np.log10((n + 0.5) / scale)
         base = np.bincount(owner[held], weights=logs[at[held]], minlength=len(sizes)) + np.log10((end + 0.5) / scale)
         known = np.bincount(owner[held], minlength=len(sizes)) + (end > 0)
-        rest, rest_owner = words[~held], owner[~held]
-        bounds = np.searchsorted(rest_owner, np.arange(len(sizes) + 1))
-        pairs = [np.unique(rest[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        rare = [lists([p[i] for p in pairs], t) for i, t in ((0, pa.int64()), (1, pa.int64()))]
-        return [pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(model.score(texts)), *rare]
+        rare = _tally(words[~held], owner[~held], len(sizes))
+
+        found, bounds = runs(texts, model.order)
+        cost, longest = model.measure(found)
+        asked = np.flatnonzero((longest < model.order) & (not model.whole))
+        marked = found[asked] | (longest[asked] << 56)
+        open_runs = _tally(marked, np.searchsorted(bounds, asked, side="right") - 1, len(sizes))
+        return [
+            pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(np.add.reduceat(cost, bounds[:-1])),
+            lists([kinds for kinds, _, _ in rare], pa.int64()), lists([n for _, _, n in rare], pa.int64()),
+            lists([kinds for kinds, _, _ in open_runs], pa.int64()), lists([n for _, _, n in open_runs], pa.int64()),
+            lists([cost[asked[i]] for _, i, _ in open_runs], pa.float64()),
+        ]
 
     added = (
-        "n_tokens long, n_known long, base_score double, score double, _rare_words array<long>, _rare_counts array<long>"
+        "n_tokens long, n_known long, base_score double, score double, _words array<long>, _word_times array<long>, "
+        "_runs array<long>, _run_times array<long>, _run_costs array<double>"
     )
     measured = with_arrow_columns(df, text, added, measure, drop).withColumn("_row", F.monotonically_increasing_id())
     measured = materialize(measured, purpose="scores")
-    rare = measured.select("_row", F.explode(F.arrays_zip("_rare_words", "_rare_counts")).alias("w"))
+    rare = measured.select("_row", F.explode(F.arrays_zip("_words", "_word_times")).alias("w"))
     seen = F.coalesce("n", F.lit(0))
-    times = F.col("w._rare_counts")
+    times = F.col("w._word_times")
     found = (
-        rare.join(counts.where(F.col("n") < least), F.col("w._rare_words") == F.col("word"), "left")
+        rare.join(counts.where(F.col("n") < least), F.col("w._words") == F.col("word"), "left")
         .groupBy("_row")
         .agg(
             F.sum(times * F.log10((seen + 0.5) / scale)).alias("_rare_score"),
             F.sum(F.when(seen > 0, times).otherwise(0)).alias("_rare_known"),
         )
     )
-    return (
-        measured.drop("_rare_words", "_rare_counts")
-        .join(found, "_row", "left")
-        .withColumns(
-            {
-                "n_known": F.col("n_known") + F.coalesce("_rare_known", F.lit(0)),
-                "base_score": F.col("base_score") + F.coalesce("_rare_score", F.lit(0.0)),
-                "train_tokens": F.lit(total["n"]).cast("long"),
-            }
-        )
-        .drop("_row", "_rare_score", "_rare_known")
-    )
+    asked = measured.select("_row", F.explode(F.arrays_zip("_runs", "_run_times", "_run_costs")).alias("r"))
+    asked = asked.select("_row", F.col("r._runs").alias("run"), F.col("r._run_times").alias("times"), F.col("r._run_costs").alias("cost"))
+    rows = measured.drop("_words", "_word_times", "_runs", "_run_times", "_run_costs").join(found, "_row", "left")
+    if not model.whole:
+        rows = rows.join(rest_of_costs(asked, rare_contexts, model.order), "_row", "left")
+        rows = rows.withColumn("score", F.col("score") + F.coalesce("_rest", F.lit(0.0)))
+    return rows.withColumns(
+        {
+            "n_known": F.col("n_known") + F.coalesce("_rare_known", F.lit(0)),
+            "base_score": F.col("base_score") + F.coalesce("_rare_score", F.lit(0.0)),
+            "train_tokens": F.lit(total["n"]).cast("long"),
+        }
+    ).drop("_row", "_rare_score", "_rare_known", "_rest")
 
 
 def score_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
