@@ -20,6 +20,7 @@ from venuegrid.plans import buildings as BLD
 from venuegrid.plans import businesses as B
 from venuegrid.plans import diagnostics as D
 from venuegrid.plans import entities as E
+from venuegrid.plans import landmarks as LM
 from venuegrid.plans import recovery as RC
 from venuegrid.plans import reports as RP
 from venuegrid.plans import sites as ST
@@ -136,6 +137,11 @@ def landmark_rollup_by_bin(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.landmark_rollup_by_bin(_b(spark, raw_dir).landmarks)
 
 
+def match_landmarks_by_shape(spark: SparkSession, raw_dir: str) -> DataFrame:
+    b = _b(spark, raw_dir)
+    return LM.match_landmarks_by_shape(b.landmarks, b.building_footprints)
+
+
 def certified_rollup_by_bin(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.certified_rollup_by_bin(_b(spark, raw_dir).sbs_certified_businesses)
 
