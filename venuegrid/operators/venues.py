@@ -8,6 +8,8 @@ read off the list with array functions, so no second shuffle is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,10 +172,11 @@ VENUE_DOCUMENT_COLUMNS = (
 )
 
 
-def venue_documents(buildings: DataFrame, summary: DataFrame) -> DataFrame:
-    """One document per enriched building row, joined to its bin's summary."""
+def venue_documents(buildings: DataFrame, summary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One document per enriched building row, joined to its bin's summary; building columns in ``keep`` come first."""
     d = buildings.join(summary, "bin", "left")
     return d.select(
+        *keep,
         display_name("name", "best_business_name", "bin").alias("name"),
         "bin",
         F.col("base_bbl").alias("bbl"),

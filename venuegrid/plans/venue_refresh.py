@@ -11,6 +11,8 @@ repeating a batch that stopped part-way replaces what it left.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,12 @@ from venuegrid.operators import venues as V
 from venuegrid.operators.rollups import usable_key
 from venuegrid.plans import buildings as BLD
 from venuegrid.plans.build import Build
-from venuegrid.session import materialize
+from venuegrid.session import materialize, new_run_folder
 from venuegrid.sources.raw import RawTables
 
+DELIVERED = ("footprints", "landmark_buildings", "certified_vendors", "license_records", "food_stores", "osm_elements")
+"""Sources that receive rows later."""
+
 
 def _store(df: DataFrame, root: str, name: str, batch_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{name}/batch=at-{batch_id}")
@@ -62,12 +67,56 @@ def refresh_venue_documents(spark: SparkSession, root: str, batch_id: str, new:
         rows.join(affected, "bin", "left_semi") for rows in (tables["footprints"], tables["landmarks"], tables["certified"], pairs)
     )
     buildings = BLD.derived_buildings(footprints, landmarks, certified, pairs)
-    _store(V.venue_documents(buildings, V.venue_summary(pairs)), root, "documents", batch_id)
+    _store(V.venue_documents(buildings, V.venue_summary(pairs), keep=["objectid"]), root, "documents", batch_id)
     return stored_venue_documents(spark, root, batch_id)
 
 
 def stored_venue_documents(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
     """The documents as they are after a batch."""
-    documents = _received(spark, root, "documents", batch_id)
+    return _latest(_received(spark, root, "documents", batch_id)).select(*V.VENUE_DOCUMENT_COLUMNS)
+
+
+def _latest(documents: DataFrame) -> DataFrame:
     latest = documents.groupBy("bin").agg(F.max("batch").alias("batch"))
-    return documents.join(latest, ["bin", "batch"], "left_semi").select(*V.VENUE_DOCUMENT_COLUMNS)
+    return documents.join(latest, ["bin", "batch"], "left_semi")
+
+
+def changed_documents(spark: SparkSession, root: str, batch_id: str) -> DataFrame:
+    """The documents that a batch added or changed, with ``objectid``, ``change`` and ``changed_fields``.
+
+    A document belongs to the footprint with its ``objectid``. Only what the batch
+    built again is compared, with what was current before.
+    """
+    this = F.col("batch") == f"at-{batch_id}"
+    documents = _received(spark, root, "documents", batch_id)
+    new = documents.where(this).dropDuplicates(["objectid"]).drop("batch")
+    before = _latest(documents.where(~this)).dropDuplicates(["objectid"])
+    before = before.select("objectid", F.struct(*V.VENUE_DOCUMENT_COLUMNS).alias("before"))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in sorted(V.VENUE_DOCUMENT_COLUMNS)]
+    is_new = F.col("before").isNull()
+    compared = new.join(before, "objectid", "left").withColumns({
+        "change": F.when(is_new, "added").otherwise("changed"),
+        "changed_fields": F.when(is_new, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs))),
+    })
+    return compared.where(is_new | (F.size("changed_fields") > 0)).drop("before")
+
+
+def venue_changes_by_delivery(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Which venues each later delivery of source rows adds or changes, and in which fields.
+
+    The documents concerned are written as JSON, one folder per delivery under
+    ``<root>/changes``. A rerun on the same ``root`` writes the same again.
+    """
+    root = root or new_run_folder(spark, "venue_changes")
+    raw = RawTables(spark, raw_dir)
+    # Sorts before every day.
+    refresh_venue_documents(spark, root, "", raw)
+    days = []
+    for day, new in raw.deliveries(DELIVERED):
+        refresh_venue_documents(spark, root, day, new)
+        changes = materialize(changed_documents(spark, root, day), purpose="changes")
+        written = changes.select("objectid", *V.VENUE_DOCUMENT_COLUMNS).write.mode("overwrite")
+        written.option("ignoreNullFields", False).json(f"{root}/changes/received_on={day}")
+        days.append(changes.select(F.lit(day).alias("received_on"), "objectid", "bin", "change", "changed_fields"))
+    kind = "received_on string, objectid string, bin string, change string, changed_fields array<string>"
+    return reduce(DataFrame.unionByName, days, spark.createDataFrame([], kind))

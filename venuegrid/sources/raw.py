@@ -7,6 +7,7 @@ table per source, under a common folder (``<root>/<name>.parquet``). A
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,20 @@ class RawTables:
     def with_tables(self, **frames: DataFrame) -> "RawTables":
         return RawTables(self.spark, self.root, {**self.overrides, **frames})
 
+    def deliveries(self, names: Sequence[str]) -> Iterator[tuple[str | None, "RawTables"]]:
+        """Each day of later deliveries with that day's rows alone, ascending.
+
+        ``<name>_batches`` holds the rows that reached a source later, with the day in
+        ``received_on``. Tables that are not named stay as they are.
+        """
+        later = {name: self.table(f"{name}_batches") for name in names}
+        days = None
+        for df in later.values():
+            days = df.select("received_on") if days is None else days.union(df.select("received_on"))
+        for (day,) in days.distinct().orderBy("received_on").collect():
+            of_day = F.col("received_on").eqNullSafe(F.lit(day))
+            yield day, self.with_tables(**{n: df.where(of_day).drop("received_on") for n, df in later.items()})
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.

@@ -63,14 +63,7 @@ def refresh_from_deliveries(spark: SparkSession, raw_dir: str, table_path: str |
     """
     table_path = table_path or new_run_folder(spark, "refresh_derived_businesses")
     raw = RawTables(spark, raw_dir)
-    later = {name: raw.table(f"{name}_batches") for name in SOURCES}
-    days = None
-    for df in later.values():
-        days = df.select("received_on") if days is None else days.union(df.select("received_on"))
-    batches = [("start", raw)]
-    for (day,) in days.distinct().orderBy("received_on").collect():
-        new = {n: df.where(F.col("received_on").eqNullSafe(F.lit(day))).drop("received_on") for n, df in later.items()}
-        batches.append((day or "undated", raw.with_tables(**new)))
+    batches = [("start", raw), *((day or "undated", new) for day, new in raw.deliveries(SOURCES))]
     for batch_id, tables in batches:
         b = Build(tables)
         counts = refresh_derived_businesses(
