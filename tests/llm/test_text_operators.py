@@ -1,5 +1,6 @@
 """Text operators on small made-up rows, with nulls, empty texts, ties, repeated rows and clashing column names."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -230,6 +231,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, f"file://{other}").where("type in ('response', 'revisit')").count() == 5
 
 
+@pytest.mark.parametrize("packed", [1, 7, 1 << 16])
+def test_archives_are_unpacked_piece_by_piece(monkeypatch, packed):
+    """Made-up records, one of them with the marks of another inside, in one or several gzip members or none."""
+    monkeypatch.setattr(warc, "PACKED_BYTES", packed)
+    blocks = [b"", b"WARC/1.1\r\n\r\nx", b"a" * 3000, b"\r\n\r\n", b"end"]
+    records = [f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(b)}\r\n\r\n".encode() + b + b"\r\n\r\n" for b in blocks]
+    for content in (b"".join(records), gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records))):
+        assert [r[-1] for r in warc.parse(content)] == blocks
+    assert list(warc.parse(b"")) == list(warc.parse(gzip.compress(b""))) == []
+
+
 def test_leaks_are_found_in_long_texts(spark, docs, no_docs):
     items = spark.createDataFrame([(1, " ".join(words(7, 40_000).split()[20_000:20_020])), (2, words(1234, 30)), (3, None), (4, "One"), (5, "")], "item_id int, text string")
     rows = {r["doc_id"]: [(x["item"], x["share"]) for x in r["leaks"]] for r in benchmark_leaks.find_leaks(docs, items).collect()}

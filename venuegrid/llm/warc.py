@@ -24,8 +24,11 @@ from venuegrid.llm.frames import table
 from venuegrid.session import materialize, new_run_folder
 
 CAPTURES_PER_FILE = 2000
-"""Bounds the size of an archive file, which one task reads as a whole."""
+"""One task reads an archive file: packed as a whole, but record by record once unpacked."""
 BATCH_BYTES = 4 << 20
+PACKED_BYTES = 1 << 16
+"""Bytes of a gzipped file that are unpacked at a time."""
+GZIP = b"\x1f\x8b"
 BREAK = "\r\n"
 LENGTH = re.compile(r"^content-length:\s*(\d+)", re.I | re.M)
 RECORDS = (
@@ -101,32 +104,48 @@ def write_archives(df: DataFrame, path: str, key: str = "page_id", url: str = "u
     )
 
 
-def _unpacked(content: bytes) -> bytes:
-    """The content of an archive file; gzipped ones may have a member per record."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
+def _unpacked(content: bytes) -> Iterator[bytes]:
+    """The content of an archive file in pieces; gzipped ones may have a member per record."""
+    if content[:2] != GZIP:
+        yield content
+    at, view = 0, memoryview(content)
+    while view[at : at + 2] == GZIP:
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(parts) or content
+        while not member.eof and at < len(view):
+            packed = view[at : at + PACKED_BYTES]
+            yield member.decompress(packed)
+            at += len(packed) - len(member.unused_data)
 
 
 def parse(content: bytes) -> Iterator[tuple]:
-    """The records of one archive file, in the order of ``RECORDS``."""
-    data = memoryview(whole := _unpacked(content))
-    at = whole.find(b"WARC/")
-    while at >= 0:
-        end = whole.index(b"\r\n\r\n", at)
-        lines = whole[at:end].decode("utf-8", "replace").split(BREAK)[1:]
+    """The records of one archive file, in the order of ``RECORDS``. One record at a time is unpacked."""
+    pieces, held = _unpacked(content), bytearray()
+
+    def find(mark: bytes) -> int:
+        start = 0
+        while (at := held.find(mark, start)) < 0:
+            start = max(0, len(held) - len(mark) + 1)
+            if (piece := next(pieces, None)) is None:
+                return -1
+            held.extend(piece)
+        return at
+
+    while (at := find(b"WARC/")) >= 0:
+        del held[:at]
+        end = find(b"\r\n\r\n")
+        if end < 0:
+            raise ValueError("an archive ends within the head of a record")
+        lines = held[:end].decode("utf-8", "replace").split(BREAK)[1:]
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start, size = end + 4, int(fields.get("content-length", 0))
-        block = data[start : start + size]
-        head = b""
+        start = end + 4
+        stop = start + int(fields.get("content-length", 0))
+        while len(held) < stop and (piece := next(pieces, None)) is not None:
+            held.extend(piece)
+        cut = start
         if fields.get("content-type", "").startswith("application/http"):
-            cut = whole.find(b"\r\n\r\n", start, start + size)
-            cut = start + size if cut < 0 else cut + 4
-            head, block = whole[start:cut], data[cut : start + size]
-        head = head.decode("utf-8", "replace")
+            cut = held.find(b"\r\n\r\n", start, stop)
+            cut = stop if cut < 0 else cut + 4
+        head, block = held[start:cut].decode("utf-8", "replace"), bytes(held[cut:stop])
         length, digest = len(block), b32encode(sha1(block).digest()).decode()
         if fields.get("warc-type") == "revisit":
             declared = LENGTH.search(head)
@@ -134,7 +153,7 @@ def parse(content: bytes) -> Iterator[tuple]:
             digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
         names = ("warc-record-id", "warc-type", "warc-concurrent-to", "warc-refers-to", "warc-target-uri")
         yield (*[fields.get(n) for n in names], head, length, digest, block)
-        at = whole.find(b"WARC/", start + size)
+        del held[:stop]
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -153,7 +172,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             for content in files.column("content"):
                 held, size = [], 0
                 for record in parse(content.as_py()):
-                    kept = record[-1].tobytes() if payloads or record[1] == "metadata" else None
+                    kept = record[-1] if payloads or record[1] == "metadata" else None
                     held.append((*record[:-1], kept))
                     size += len(kept or b"") + 500
                     if size > BATCH_BYTES:
