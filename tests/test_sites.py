@@ -7,6 +7,7 @@ import pytest
 
 from venuegrid.operators.neighbours import nearest_of_other_groups
 from venuegrid.plans import recovery, sites
+from venuegrid.session import materialize
 
 AREA = "array<array<array<struct<x:double,y:double>>>>"
 POINT = "struct<x:double,y:double>"
@@ -63,6 +64,23 @@ def test_exhibition_sites_are_greedy(spark):
     assert sites.exhibition_sites(b, s.limit(0)).count() == 0
 
 
+def test_site_choice_stores_no_pairs(spark, monkeypatch):
+    stored = []
+
+    def counted(df, purpose):
+        kept = materialize(df, purpose=purpose)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(sites, "materialize", counted)
+    rng = random.Random(6)
+    spot = lambda: (-74 + rng.random() * 0.004, 40.7 + rng.random() * 0.004)
+    buildings = spark.createDataFrame([(str(i), f"b{i}", spot()) for i in range(500)], f"objectid string, bin string, centroid {POINT}")
+    businesses = spark.createDataFrame([("osm", str(i), spot()) for i in range(700)], f"source string, source_id string, geometry {POINT}")
+    assert [r.new_businesses for r in sites.exhibition_sites(buildings, businesses).collect()] == [700]
+    assert max(stored) <= 700
+
+
 def square(x, y, side):
     return [[[{"x": x + a * side, "y": y + b * side} for a, b in [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]]]]
 

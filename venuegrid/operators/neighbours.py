@@ -20,9 +20,9 @@ SAME_PLACE = 0.001
 """Distances below this many metres are 0."""
 
 
-def plane_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Metres between two points, on the plane around the first."""
-    east, north = (x2 - x1) * METRES * F.cos(F.radians(y1)), (y2 - y1) * METRES
+def plane_distance(x1: Column, y1: Column, x2: Column, y2: Column, shrink: Column | None = None) -> Column:
+    """Metres between two points, on the plane around the first; ``shrink`` is the cosine of its latitude, if known."""
+    east, north = (x2 - x1) * METRES * (F.cos(F.radians(y1)) if shrink is None else shrink), (y2 - y1) * METRES
     return F.sqrt(east * east + north * north)
 
 
@@ -96,9 +96,10 @@ def within_distance(centres: DataFrame, places: DataFrame, metres: float) -> Dat
     rows = F.floor(F.col("y") / cell)
     # A hair more than the distance, for rounding.
     columns = F.sequence(F.floor((F.col("x") - east * 1.000001) / cell), F.floor((F.col("x") + east * 1.000001) / cell))
-    spots = centres.withColumn("cy", F.explode(F.sequence(rows - 1, rows + 1))).withColumn("cx", F.explode(columns))
+    spots = centres.withColumn("shrink", F.cos(F.radians("y")))
+    spots = spots.withColumn("cy", F.explode(F.sequence(rows - 1, rows + 1))).withColumn("cx", F.explode(columns))
     met = places.withColumnsRenamed({"x": "px", "y": "py"}).withColumns(
         {"cx": F.floor(F.col("px") / cell), "cy": F.floor(F.col("py") / cell)}
     )
-    distance = plane_distance(F.col("x"), F.col("y"), F.col("px"), F.col("py"))
-    return spots.join(met, ["cx", "cy"]).where(distance <= metres).drop("cx", "cy", "px", "py")
+    distance = plane_distance(F.col("x"), F.col("y"), F.col("px"), F.col("py"), F.col("shrink"))
+    return spots.join(met, ["cx", "cy"]).where(distance <= metres).drop("cx", "cy", "px", "py", "shrink")
