@@ -2,7 +2,9 @@
 
 import json
 import shutil
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def test_each_table_is_stored_with_its_counts(spark, odd_dir, tmp_path):
 
 def test_resumed_rebuild_never_mixes_inputs(spark, odd_dir, tmp_path, monkeypatch):
     folder, root = tmp_path / "raw", str(tmp_path / "s")
-    shutil.copytree(odd_dir, folder)
+    shutil.copytree(odd_dir, folder, copy_function=shutil.copyfile)
     raw, store = RawTables(spark, str(folder)), TableStore(spark, root)
 
     def stop(raw, stored):
@@ -77,3 +79,13 @@ def test_array_file_has_the_bytes_of_json_dump(spark, tmp_path, count):
     with pytest.raises(FileExistsError):
         export.write_single_array(rendered, str(path))
     assert path.read_bytes() == data
+
+
+def test_rendering_long_lists_takes_little_memory():
+    entries = [{"name": f"Shop {i}", "phone": None, "street": "Main Street"} for i in range(500)]
+    batch = pa.RecordBatch.from_pylist([{"bin": str(i), "list": entries} for i in range(1500)])
+    tracemalloc.start()
+    count = sum(part.num_rows for part in export._render([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 1500 and peak < batch.nbytes

@@ -19,12 +19,25 @@ from pyspark.sql import functions as F
 from venuegrid.session import materialize, new_run_folder
 
 SEPARATOR = ", "
+SLICE_BYTES = 1 << 20
+"""Documents rendered at once; as Python objects they take many times this memory."""
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve the rows until a slice has at most ``SLICE_BYTES`` or one row."""
+    if batch.num_rows < 2 or batch.nbytes <= SLICE_BYTES:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from _slices(batch.slice(0, half))
+        yield from _slices(batch.slice(half))
 
 
 def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text = pa.array([json.dumps(d) for d in batch.to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("bin"), text], names=["bin", "json"])
+        for part in _slices(batch):
+            text = pa.array([json.dumps(d) for d in part.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("bin"), text], names=["bin", "json"])
 
 
 def render_documents(documents: DataFrame) -> DataFrame:
