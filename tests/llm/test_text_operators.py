@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from base64 import b32encode
 from pathlib import Path
 
@@ -164,6 +165,15 @@ def test_quality_votes_separate_noise(spark, no_docs):
     assert {r["score"] for r in quality.classify(df, None).collect()} == {0.5}
 
 
+def test_quality_sample_takes_little_memory_for_long_texts(spark):
+    df = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("some words "), F.col("id")), 20_000).alias("text"), (F.col("id") % 2).alias("quality"))
+    tracemalloc.start()
+    space = quality.fit(df, df)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(space.labels) == 40 and peak < df.agg(F.sum(F.length("text"))).head()[0]
+
+
 def test_pieces_equal_the_library_and_point_into_the_source(docs):
     rows = pieces.encode(docs.where("doc_id >= 50 or doc_id is null")).collect()
     encoder = pieces.PieceEncoder(Path(os.environ["TOKENIZER_DIR"], pieces.MODEL).read_bytes())

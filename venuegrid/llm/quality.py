@@ -42,11 +42,11 @@ TERMS = PATTERNS + 2
 """Character patterns, repeated words, and one constant that marks short texts."""
 
 
-def term_shares(texts: pa.Array) -> np.ndarray:
-    """Square root of the share of each term in each text, so that every row has length 1."""
+def term_counts(texts: pa.Array) -> np.ndarray:
+    """How often each term occurs in each text, one row per text."""
     data, bounds = text_bytes(texts)
     rows = len(bounds) - 1
-    counts = np.zeros((rows, TERMS))
+    counts = np.zeros((rows, TERMS), dtype=np.int32)
     kinds = _KIND[data]
     if len(data) > 2:
         code = (kinds[:-2] * _KINDS + kinds[1:-1]) * _KINDS + kinds[2:]
@@ -59,14 +59,19 @@ def term_shares(texts: pa.Array) -> np.ndarray:
     again = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) if len(words) else []
     counts[:, -2] = 5 * np.bincount(owner[again], minlength=rows)
     counts[:, -1] = 3
+    return counts
+
+
+def shares_of(counts: np.ndarray) -> np.ndarray:
+    """Square root of the share of each term in each text, so that every row has length 1."""
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
 
 class LabelledSpace:
-    """Latent-semantic vectors of labelled texts, with the projection that makes them."""
+    """Latent-semantic vectors of labelled texts, given by their term counts, with the projection that makes them."""
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray):
-        shares = term_shares(texts)
+    def __init__(self, counts: np.ndarray, labels: np.ndarray):
+        shares = shares_of(counts)
         used = (shares > 0).sum(axis=0)
         self.weights = np.log1p(len(shares) / (1 + used))
         _, _, axes = np.linalg.svd(shares * self.weights, full_matrices=False)
@@ -83,7 +88,7 @@ class LabelledSpace:
         k = min(NEIGHBOURS, len(self.labels))
         votes = [np.zeros(0)]
         for i in range(0, len(texts), BLOCK):
-            cosines = self.project(term_shares(texts.slice(i, BLOCK))) @ self.vectors.T
+            cosines = self.project(shares_of(term_counts(texts.slice(i, BLOCK)))) @ self.vectors.T
             near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             weight = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6)
             votes.append((weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1))
@@ -91,16 +96,21 @@ class LabelledSpace:
 
 
 def fit(df: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality") -> LabelledSpace | None:
-    """Place an even sample of labelled documents, the same number of each label; None without any."""
+    """Place an even sample of labelled documents, the same number of each label; None without any.
+
+    Only the term counts of the sample leave the tasks, so their size does not follow the length of the texts.
+    """
     marked = labels.select(F.col(key).alias("sample_id"), F.col(label).alias("label")).where("label is not null and sample_id is not null")
     keys = smallest_hashes(marked, "label", "sample_id", SAMPLE_PER_LABEL)
     chosen = marked.withColumn("sample_key", F.xxhash64("sample_id")).join(F.broadcast(keys), ["label", "sample_key"])
     chosen = chosen.select("sample_id", "label").distinct()
     rows = df.select(F.col(key).alias("sample_id"), F.coalesce(text, F.lit("")).alias("sample_text"))
-    found = rows.join(F.broadcast(chosen), "sample_id").select("label", "sample_text").orderBy("label", "sample_text").toArrow()
+    sample = rows.join(F.broadcast(chosen), "sample_id").select("label", "sample_text").orderBy("label", "sample_text")
+    found = with_arrow_columns(sample, "sample_text", "counts array<int>", lambda t: [list(term_counts(t))], drop=("sample_text",)).toArrow()
     if not found.num_rows:
         return None
-    return LabelledSpace(found.column("sample_text").combine_chunks(), found.column("label").to_numpy())
+    counts = found.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
+    return LabelledSpace(counts, found.column("label").to_numpy())
 
 
 def classify(df: DataFrame, space: LabelledSpace | None, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
