@@ -16,7 +16,10 @@ from venuegrid.functions import geometry as G
 from venuegrid.session import materialize
 
 CELL = 2.0**-11
-"""Side of the finest cells in degrees."""
+"""Side of the finest cells in degrees, unless places crowd."""
+SMALLEST_CELL = 2.0**-19
+CROWD = 16
+"""Places that may share a cell with a place on average before cells are made smaller."""
 STEP = 2
 """Halvings of the cell side from one step to the next."""
 COARSEST_CELLS = 64
@@ -27,11 +30,21 @@ TIE = 0.001
 """Shapes at most this many metres farther than the nearest are as near; the smallest id wins."""
 
 
+def uncrowded_cell(spots: DataFrame, cell: float) -> float:
+    """The largest side, at most ``cell``, whose cells are not crowded by the points ``x``, ``y``."""
+    while cell > SMALLEST_CELL:
+        held = spots.groupBy(F.floor(F.col("x") / cell), F.floor(F.col("y") / cell)).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        if (held.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).head()[0] or 0) <= CROWD:
+            break
+        cell /= 2**STEP
+    return cell
+
+
 def _edges(areas: DataFrame, area_id: str, geometry: str, keep: list[str], cell: float) -> DataFrame:
     """Each edge once for every cell it may pass; long edges are followed column by column."""
     edges = areas.select(F.col(area_id).alias("area_id"), *keep, F.explode(F.flatten(G.polygon_edges(geometry))).alias("e"))
     west, east = F.least("e.x1", "e.x2"), F.greatest("e.x1", "e.x2")
-    edges = edges.distinct().select("*", F.explode(F.sequence(F.floor(west / cell), F.floor(east / cell))).alias("cx"))
+    edges = edges.select("*", F.explode(F.sequence(F.floor(west / cell), F.floor(east / cell))).alias("cx"))
     slope = F.when(F.col("e.x1") != F.col("e.x2"), (F.col("e.y2") - F.col("e.y1")) / (F.col("e.x2") - F.col("e.x1")))
     at = lambda x: F.col("e.y1") + (x - F.col("e.x1")) * slope
     enters, leaves = at(F.greatest(west, F.col("cx") * cell)), at(F.least(east, (F.col("cx") + 1) * cell))
@@ -81,6 +94,9 @@ def nearest_areas(points: DataFrame, areas: DataFrame, area_id: str, keep: list[
     longitude shrinks with the cosine of the point's latitude. Points without
     coordinates, and all points if no area has an edge, are left out.
     """
+    corner = F.get(F.get(F.get(geometry, F.lit(0)), F.lit(0)), F.lit(0))
+    corners = areas.select(corner.alias("c")).where("c is not null").select("c.x", "c.y").distinct()
+    cell = uncrowded_cell(materialize(corners, purpose="corners"), cell)
     edges = materialize(_edges(areas, area_id, geometry, keep, cell), purpose="edges")
     on_corner = (F.floor(F.col("e.x1") / cell) == F.col("cx")) & (F.floor(F.col("e.y1") / cell) == F.col("cy"))
     levels = [materialize(edges.groupBy("cx", "cy").agg(F.bool_or(on_corner).alias("corner")), purpose="cells")]
