@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from venuegrid.operators.nearest import uncrowded_cell
 from venuegrid.operators.neighbours import nearest_of_other_groups
 from venuegrid.plans import recovery, sites
 from venuegrid.session import materialize
@@ -39,6 +40,29 @@ def test_nearest_of_other_groups(spark, count, cell):
     assert len(found) == size
 
 
+def test_cells_are_smaller_where_places_crowd(spark):
+    rng = random.Random(7)
+    spots = spark.createDataFrame([(-74 + rng.random() / 500, 40.7 + rng.random() / 500) for _ in range(3000)], "x double, y double")
+    assert uncrowded_cell(spots, 2.0**-9) == 2.0**-13
+    assert uncrowded_cell(spots.limit(10), 2.0**-9) == uncrowded_cell(spots.limit(0), 2.0**-9) == 2.0**-9
+
+
+def test_neighbours_in_a_crowd(spark):
+    """Many places in one small area, several of them with the same coordinates."""
+    rng = random.Random(8)
+    spots = [(-74 + rng.random() / 1000, 40.7 + rng.random() / 1000) for _ in range(60)]
+    places = [(f"p{i:03}", f"g{i % 150}", *rng.choice(spots)) for i in range(400)]
+    df = spark.createDataFrame(places, "id string, grp string, x double, y double")
+    found = {(r.id, r["rank"]): (r.neighbour, r.neighbour_group) for r in nearest_of_other_groups(df, "id", "grp", 5).collect()}
+    assert len(found) == 2000
+    for i, g, *at in places:
+        best = {}
+        for j, h, *there in places:
+            if h != g:
+                best[h] = min(best.get(h, (math.inf, "")), (metres(at, there), j))
+        assert [found[i, k][::-1] for k in range(1, 6)] == [(h, j) for (_, j), h in sorted((m, h) for h, m in best.items())[:5]]
+
+
 def test_exhibition_sites_are_greedy(spark):
     rng = random.Random(5)
     spot = lambda: (-74 + rng.random() * 0.08, 40.7 + rng.random() * 0.05)

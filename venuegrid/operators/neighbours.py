@@ -4,6 +4,8 @@
 as its anchor, so the anchors in a set of cells tell how many groups surely lie there.
 From coarse cells to fine ones, a cell keeps only those other cells that can hold a
 place nearer than enough anchors. Only places in the last pairs of cells are measured.
+Cells are smaller where places crowd, and places with the same coordinates are searched
+for and from once, so the work follows the number of places at any density.
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuegrid.operators.nearest import COARSEST_CELLS, METRES, STEP
+from venuegrid.operators.nearest import COARSEST_CELLS, METRES, STEP, uncrowded_cell
 from venuegrid.session import materialize
 
 CELL = 2.0**-9
-"""Side of the finest cells in degrees."""
+"""Side of the finest cells in degrees, unless places crowd."""
+MEASURED = 500_000
+"""Distances measured in one task on average, which bounds its memory."""
 SAME_PLACE = 0.001
 """Distances below this many metres are 0."""
 
@@ -49,11 +53,10 @@ def nearest_of_other_groups(places: DataFrame, place: str, group: str, count: in
     group only the nearest place counts; equal distances go by ``place``. Returns the
     place and group, ``rank``, ``neighbour``, ``neighbour_group`` and ``distance_m``.
     """
-    held = places.select(
-        F.col(place).alias("place"), F.col(group).alias("group"), "x", "y",
-        F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy"),
-    )
+    held = places.select(F.col(place).alias("place"), F.col(group).alias("group"), "x", "y").where("group is not null")
     held = materialize(held, purpose="places")
+    cell = uncrowded_cell(held.select("x", "y").distinct(), cell)
+    held = held.withColumns({"cx": F.floor(F.col("x") / cell), "cy": F.floor(F.col("y") / cell)})
     anchors = held.groupBy("group").agg(F.min(F.struct("place", "cx", "cy")).alias("a")).select("a.place", F.lit(1).alias("anchor"))
     cells = held.join(anchors, "place", "left").groupBy("cx", "cy").agg(F.count("anchor").alias("anchors"))
     levels = [materialize(cells, purpose="cells")]
@@ -75,14 +78,24 @@ def nearest_of_other_groups(places: DataFrame, place: str, group: str, count: in
         pairs = parents.join(asking, ["ux", "uy"]).join(answering, ["vx", "vy"])
         pairs = materialize(_pruned(pairs, side, count), purpose="search")
 
-    others = held.toDF("neighbour", "neighbour_group", "nx", "ny", "cx", "cy")
-    asked = held.withColumnsRenamed({"cx": "qx", "cy": "qy"}).join(pairs, ["qx", "qy"])
-    met = asked.join(others, ["cx", "cy"]).where("group <> neighbour_group")
+    # One group more than asked for, as one of them may be the own group.
+    first = F.row_number().over(Window.partitionBy("cx", "cy", "x", "y").orderBy("neighbour"))
+    others = held.groupBy("cx", "cy", "x", "y", F.col("group").alias("neighbour_group")).agg(F.min("place").alias("neighbour"))
+    others = others.withColumn("first", first).where(F.col("first") <= count + 1).drop("first").withColumnsRenamed({"x": "nx", "y": "ny"})
+    asked = held.withColumnsRenamed({"cx": "qx", "cy": "qy"})
+    spot = ["qx", "qy", "x", "y"]
+    spots = asked.select(*spot).distinct()
+    sizes = pairs.join(others.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("c")), ["cx", "cy"])
+    sizes = sizes.join(spots.groupBy("qx", "qy").agg(F.count(F.lit(1)).alias("q")), ["qx", "qy"])
+    parts = 1 + (sizes.agg(F.sum(F.col("c") * F.col("q"))).head()[0] or 0) // MEASURED
+    near = pairs.join(others, ["cx", "cy"]).repartition(parts, "qx", "qy")
+    met = near.join(spots.repartition(parts, "qx", "qy"), ["qx", "qy"])
     metres = plane_distance(F.col("x"), F.col("y"), F.col("nx"), F.col("ny"))
     met = met.withColumn("distance_m", F.when(metres < SAME_PLACE, 0.0).otherwise(metres))
-    best = met.groupBy("place", "group", "neighbour_group").agg(F.min(F.struct("distance_m", "neighbour")).alias("b"))
-    rank = F.row_number().over(Window.partitionBy("place").orderBy("b.distance_m", "b.neighbour"))
-    ranked = best.withColumn("rank", rank).where(F.col("rank") <= count)
+    best = met.groupBy(*spot, "neighbour_group").agg(F.min(F.struct("distance_m", "neighbour")).alias("b"))
+    rank = lambda *of: F.row_number().over(Window.partitionBy(*of).orderBy("b.distance_m", "b.neighbour"))
+    best = best.withColumn("rank", rank(*spot)).where(F.col("rank") <= count + 1).drop("rank")
+    ranked = asked.join(best, spot).where("group <> neighbour_group").withColumn("rank", rank("place")).where(F.col("rank") <= count)
     return ranked.select(F.col("place").alias(place), F.col("group").alias(group), "rank", "b.neighbour", "neighbour_group", "b.distance_m")
 
 
