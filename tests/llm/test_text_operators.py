@@ -27,6 +27,7 @@ from venuegrid.llm import (
     url_filter,
     warc,
 )
+from venuegrid.llm.textarrays import slices, text_bytes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, score string, set_key int"
 
@@ -283,3 +284,13 @@ def test_language_of_long_texts_only_is_learned(spark):
 def test_streams_join_words_with_one_space():
     data, bounds = language_model.streams(pa.array(["  A  b\n", None, "", "c"]))
     assert data.tobytes() == b"\na b\n" + b"\n\n" * 2 + b"\nc\n" and bounds.tolist() == [0, 5, 7, 9, 12]
+
+
+def test_hashing_words_of_many_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i} " + "a few words of text " * 100 for i in range(4000)]})
+    tracemalloc.start()
+    for part in slices(batch, "text"):
+        word_hashes(*text_bytes(part.column("text")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
